@@ -316,3 +316,20 @@ def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the five table answers as JSON Lines and return their records."""
     loaded = load_tables(spark, tables_dir, ["persons", "units", "charges"])
     return report.export_results_json(spark, loaded, new_run_dir(spark, "export_results_json"))
+
+
+# Learned models.
+
+def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on most crashes, store the model, score the held-out crashes."""
+    from crashlens.plans import models
+
+    persons, units = _t(spark, tables_dir, "persons", "units")
+    return models.fatality_risk_model(persons, units, f"{new_run_dir(spark, 'fatality_risk_model')}/model")
+
+
+def injury_severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlens.plans import models
+
+    persons, units = _t(spark, tables_dir, "persons", "units")
+    return models.injury_severity_model(persons, units, f"{new_run_dir(spark, 'injury_severity_model')}/model")
