@@ -32,7 +32,11 @@ UNIT_CODES = [
     "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_PARKED_FL", "VEH_MAKE_ID",
 ]
 CODES = PERSON_CODES + UNIT_CODES
-HOLDOUT = F.col("CRASH_ID") % 4 == 3
+
+
+def held_out() -> F.Column:
+    """Crashes kept out of training and scored: CRASH_ID % 4 = 3."""
+    return F.col("CRASH_ID") % 4 == 3
 
 
 def unit_features(units: DataFrame) -> DataFrame:
@@ -83,10 +87,10 @@ def scored_fatality_risk(persons: DataFrame, units: DataFrame, model_path: str |
     """
     data = (person_features(persons, units).where(F.col("DEATH_CNT").isNotNull())
             .withColumn("label", (F.col("DEATH_CNT") >= 1).cast("double")))
-    fitted = _pipeline("label", "binomial").fit(data.where(~HOLDOUT))
+    fitted = _pipeline("label", "binomial").fit(data.where(~held_out()))
     if model_path:
         fitted.write().overwrite().save(model_path)
-    scored = fitted.transform(data.where(HOLDOUT))
+    scored = fitted.transform(data.where(held_out()))
     return scored.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "label",
                          vector_to_array("probability")[1].alias("death_probability"))
 
@@ -111,10 +115,10 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, model_path: str
     data = person_features(persons, units).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
     label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="severity_label").fit(data)
     indexed = label_indexer.transform(data)
-    fitted = _pipeline("severity_label", "multinomial").fit(indexed.where(~HOLDOUT))
+    fitted = _pipeline("severity_label", "multinomial").fit(indexed.where(~held_out()))
     if model_path:
         fitted.write().overwrite().save(model_path)
-    scored = fitted.transform(indexed.where(HOLDOUT))
+    scored = fitted.transform(indexed.where(held_out()))
     classes = F.array(*[F.lit(c) for c in label_indexer.labels])
     return scored.select(
         "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID",
