@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from crashlens import model
 from crashlens.functions.codes import damage_level, is_named
-from crashlens.operators.ranking import arg_max, top_k, top_values
-from crashlens.plans.standard import licensed_driver, zip_pairs
+from crashlens.operators.ranking import arg_max, top_k
+from crashlens.plans.standard import count_per_key, has_keys, licensed_driver, value_counts, zip_pairs
 
 K = model.UNIT_KEY
 
@@ -38,13 +38,15 @@ def licensed_hit_and_run_vehicles(persons: DataFrame, units: DataFrame) -> DataF
 def female_free_crash_top_state(persons: DataFrame) -> DataFrame:
     """Licence state with the most crashes that have no female person.
 
-    Persons are first reduced to distinct (state, crash) pairs, so the
-    anti-join against female crashes sees each crash once per state.
+    Persons are reduced once to (crash, state) pairs with their female and
+    recorded-gender counts; the female crashes and the candidate pairs both
+    come from that, and the anti-join sees each crash once per state.
     """
-    female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
-    pairs = (persons.where(F.col("PRSN_GNDR_ID").isNotNull())
-             .select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct())
-    kept = pairs.join(female, on="CRASH_ID", how="left_anti")
+    pairs = persons.where(F.col("CRASH_ID").isNotNull()).groupBy("CRASH_ID", "DRVR_LIC_STATE_ID").agg(
+        F.count(F.when(F.col("PRSN_GNDR_ID") == "FEMALE", 1)).alias("nf"),
+        F.count("PRSN_GNDR_ID").alias("ng"))
+    female = pairs.where(F.col("nf") > 0).select("CRASH_ID").distinct()
+    kept = pairs.where(F.col("ng") > 0).join(female, on="CRASH_ID", how="left_anti")
     per_state = kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("crashes"))
     return arg_max(per_state, "DRVR_LIC_STATE_ID", "crashes")
 
@@ -74,22 +76,34 @@ def speeding_makes_offence_states(charges: DataFrame, persons: DataFrame, units:
 
     A charge's driver is the persons row with the same unit key and PRSN_NBR.
     Licence states are ranked by the charge rows of their drivers, colours by
-    unit rows; both top-N lists are bounded and broadcast.
+    unit rows; both top-N lists are bounded and broadcast.  Each input is
+    reduced once to per-key counts and every later step reads those.
     """
     k3 = K + ["PRSN_NBR"]
-    person_states = persons.select(*k3, "DRVR_LIC_STATE_ID").distinct()
-    state_charges = charges.select(*k3).join(person_states, on=k3, how="inner")
-    top_states = top_values(state_charges, "DRVR_LIC_STATE_ID", n_states, keep_null=False)
-    drivers = (persons.where(licensed_driver())
-               .join(F.broadcast(top_states), on="DRVR_LIC_STATE_ID", how="left_semi")
+    # Every later step needs the three keys, and a state only counts when
+    # recorded, so both filters apply once, to the shared per-key counts.
+    p3 = (persons.where(has_keys(k3) & F.col("DRVR_LIC_STATE_ID").isNotNull())
+          .groupBy(*k3, "DRVR_LIC_STATE_ID")
+          .agg(F.count(F.when(licensed_driver(), 1)).alias("nd")))
+    c3 = charges.where(has_keys(k3)).groupBy(*k3).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("CHARGE").contains(keyword), 1)).alias("ns"))
+    state_charges = (c3.join(p3.select(*k3, "DRVR_LIC_STATE_ID"), on=k3, how="inner")
+                     .groupBy("DRVR_LIC_STATE_ID").agg(F.sum("n").alias("__n")))
+    top_states = top_k(state_charges, "__n", "DRVR_LIC_STATE_ID", n_states).select("DRVR_LIC_STATE_ID")
+    drivers = (p3.where(F.col("nd") > 0)
+               .join(F.broadcast(top_states), on="DRVR_LIC_STATE_ID", how="inner")
                .select(*k3).distinct())
-    speeding = (charges.where(F.col("CHARGE").contains(keyword))
-                .join(drivers, on=k3, how="left_semi"))
-    top_colors = top_values(units, "VEH_COLOR_ID", n_colors, keep_null=False)
-    makes = (units.join(F.broadcast(top_colors), on="VEH_COLOR_ID", how="left_semi")
+    speeding = c3.where(F.col("ns") > 0).join(drivers, on=k3, how="inner")
+    coloured = has_keys() & F.col("VEH_COLOR_ID").isNotNull()
+    u1 = count_per_key(units.where(coloured), K, "nu", extra=["VEH_MAKE_ID", "VEH_COLOR_ID"])
+    colors = value_counts(u1, units.where(~coloured), "VEH_COLOR_ID", "nu").where(
+        F.col("VEH_COLOR_ID").isNotNull())
+    top_colors = top_k(colors, "__n", "VEH_COLOR_ID", n_colors).select("VEH_COLOR_ID")
+    makes = (u1.join(F.broadcast(top_colors), on="VEH_COLOR_ID", how="inner")
              .select(*K, "VEH_MAKE_ID").distinct())
-    per_make = (speeding.select(*K).join(makes, on=K, how="inner")
-                .groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("OFFENSE_COUNT")))
+    per_make = (speeding.select(*K, "ns").join(makes, on=K, how="inner")
+                .groupBy("VEH_MAKE_ID").agg(F.sum("ns").alias("OFFENSE_COUNT")))
     return top_k(per_make, "OFFENSE_COUNT", "VEH_MAKE_ID", k)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import model
-from crashlens.operators.ranking import arg_max, keep_top_values, rank_slice, top_k, top_values
+from crashlens.operators.ranking import arg_max, rank_slice, top_k
 
 K = model.UNIT_KEY
 
@@ -31,6 +31,28 @@ def count_per_key(df: DataFrame, keys: list[str], name: str, where: Column | Non
     return src.groupBy(*keys, *(extra or [])).agg(F.count(F.lit(1)).alias(name))
 
 
+def has_keys(keys: list[str] = K) -> Column:
+    """All key columns present."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def value_counts(keyed_counts: DataFrame, unkeyed: DataFrame, column: str, measure: str) -> DataFrame:
+    """Rows per value of ``column``: the per-key counts (``measure``) of rows
+    with keys, plus the rows without keys.
+
+    Analyses that need both a value ranking and per-key counts of the same
+    input build the ranking from the per-key counts.  Both then read the
+    same keyed rows, whose de-duplication shuffle Spark runs once and reuses;
+    the few rows without keys are counted on their own.
+    """
+    keyed = keyed_counts.groupBy(column).agg(F.sum(measure).alias("__n"))
+    rest = unkeyed.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    return keyed.unionByName(rest).groupBy(column).agg(F.sum("__n").alias("__n"))
+
+
 def male_fatality_crashes(persons: DataFrame, min_deaths: int = 3) -> DataFrame:
     """Crashes with more than two males killed: persons with
     PRSN_GNDR_ID = 'MALE' and DEATH_CNT = 1, counted per crash."""
@@ -166,21 +188,32 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k:
     of each unit row with a top-ten colour.
 
     The product is summed from per-unit-key counts, so a unit with many
-    charges and persons adds s*t*d without producing s*t*d join rows.  The
-    two top-N value lists hold at most 10 and 25 rows and are broadcast.
+    charges and persons adds s*t*d without producing s*t*d join rows.  Each
+    input is read once: units and persons are first counted per (unit key,
+    colour or state), and both the top-N lists and the per-key counts are
+    derived from those counts, so the whole-row de-duplication shuffle is
+    shared.  The top-N lists hold at most 10 and 25 rows and are broadcast.
     """
-    top_states = top_values(persons, "DRVR_LIC_STATE_ID", n_states).withColumn("__top", F.lit(1))
-    u = keep_top_values(units.select(*K, "VEH_MAKE_ID", "VEH_COLOR_ID"), "VEH_COLOR_ID", n_colors)
-    s = count_per_key(charges, K, "s", F.col("CHARGE").contains(keyword))
-    p = (persons.select(*K, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID")
-         .join(F.broadcast(top_states), on="DRVR_LIC_STATE_ID", how="left")
+    coloured = has_keys() & F.col("VEH_COLOR_ID").isNotNull()
+    u1 = count_per_key(units.where(coloured), K, "nu", extra=["VEH_MAKE_ID", "VEH_COLOR_ID"])
+    colors = value_counts(u1, units.where(~coloured), "VEH_COLOR_ID", "nu")
+    top_colors = top_k(colors, "__n", "VEH_COLOR_ID", n_colors).select("VEH_COLOR_ID")
+    # Top colours are distinct values, so an inner join keeps each row once;
+    # unlike a semi join it is not pushed below the shared de-duplication.
+    u = u1.join(F.broadcast(top_colors), on="VEH_COLOR_ID", how="inner")
+    p1 = persons.where(has_keys()).groupBy(*K, "DRVR_LIC_STATE_ID").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(licensed_driver(), 1)).alias("nd"))
+    states = value_counts(p1, persons.where(~has_keys()), "DRVR_LIC_STATE_ID", "n")
+    top_states = (top_k(states, "__n", "DRVR_LIC_STATE_ID", n_states)
+                  .select("DRVR_LIC_STATE_ID").withColumn("__top", F.lit(1)))
+    p = (p1.join(F.broadcast(top_states), on="DRVR_LIC_STATE_ID", how="left")
          .groupBy(*K)
-         .agg(F.count(F.col("__top")).alias("t"),
-              F.count(F.when(licensed_driver(), 1)).alias("d"))
+         .agg(F.sum(F.when(F.col("__top").isNotNull(), F.col("n"))).alias("t"), F.sum("nd").alias("d"))
          .where((F.col("t") > 0) & (F.col("d") > 0)))
+    s = count_per_key(charges, K, "s", F.col("CHARGE").contains(keyword))
     per_unit = u.join(s, on=K, how="inner").join(p, on=K, how="inner")
     per_make = per_unit.groupBy("VEH_MAKE_ID").agg(
-        F.sum(F.col("s") * F.col("t") * F.col("d")).alias("OFFENSE_COUNT"))
+        F.sum(F.col("nu") * F.col("s") * F.col("t") * F.col("d")).alias("OFFENSE_COUNT"))
     return top_k(per_make.where(F.col("OFFENSE_COUNT") > 0), "OFFENSE_COUNT", "VEH_MAKE_ID", k)
 
 

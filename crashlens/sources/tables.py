@@ -47,10 +47,14 @@ def conform(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
         current = df.schema[field.name].dataType
         c = F.col(field.name)
         if current != field.dataType:
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
+            c = c.try_cast(field.dataType).alias(field.name)
+        cols.append(c)
     declared = set(schema.fieldNames())
-    cols.extend(F.col(f"`{c}`") for c in df.columns if c not in declared)
+    extra = [c for c in df.columns if c not in declared]
+    if not extra and all(df.schema[f.name].dataType == f.dataType for f in schema.fields) \
+            and df.columns == schema.fieldNames():
+        return df
+    cols.extend(F.col(f"`{c}`") for c in extra)
     return df.select(*cols)
 
 
@@ -61,8 +65,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULLs equal) are kept once."""
-    return df.dropDuplicates()
+    """Rows equal in every column (NULLs equal) are kept once.
+
+    ``distinct()`` groups by the columns in their order, so two uses of the
+    same table plan the same shuffle and Spark can run it once and reuse it.
+    """
+    return df.distinct()
 
 
 def load_tables(spark: SparkSession, tables_dir: str, names: Iterable[str], dedup: bool = True) -> dict[str, DataFrame]:
