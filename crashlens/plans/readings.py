@@ -128,15 +128,20 @@ def two_wheelers_booked(units: DataFrame, charges: DataFrame) -> DataFrame:
 
 def fatal_crash_car_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Top makes of passenger cars present in crashes where a driver died
-    with no airbag deployed, by distinct unit keys."""
+    with no airbag deployed, by distinct unit keys.
+
+    Distinct unit keys are counted per (crash, make) before meeting the
+    fatal-crash list, so a crash with millions of units joins once per make;
+    distinct (CRASH_ID, UNIT_NBR) pairs add up over crashes.
+    """
     fatal = (persons.where(F.col("PRSN_TYPE_ID").isin(model.DRIVERS) & (F.col("DEATH_CNT") == 1)
                            & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
              .select("CRASH_ID").distinct())
-    cars = (units.where(F.col("VEH_BODY_STYL_ID").startswith("PASSENGER CAR")
-                        & F.col("UNIT_NBR").isNotNull())
-            .select(*K, "VEH_MAKE_ID").distinct()
-            .join(fatal, on="CRASH_ID", how="left_semi"))
-    per_make = cars.groupBy("VEH_MAKE_ID").agg(F.count_distinct(*K).alias("COUNT"))
+    per_crash = (units.where(F.col("VEH_BODY_STYL_ID").startswith("PASSENGER CAR") & has_keys())
+                 .select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID").distinct()
+                 .groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n")))
+    per_make = (per_crash.join(fatal, on="CRASH_ID", how="inner")
+                .groupBy("VEH_MAKE_ID").agg(F.sum("n").alias("COUNT")))
     return top_k(per_make, "COUNT", "VEH_MAKE_ID", k)
 
 
