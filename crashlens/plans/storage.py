@@ -21,48 +21,59 @@ from crashlens.plans.quality import classify_rows, status_counts
 from crashlens.sources import fs
 from crashlens.sources.csv import read_csv_typed
 from crashlens.sources.sinks import publish
-from crashlens.sources.tables import distinct_rows
-
-CURRENT_POINTER = "_CURRENT"
-
+from crashlens.sources.tables import CURRENT_POINTER, distinct_rows, read_table, stored_version
 
 def current_version(spark: SparkSession, store_dir: str) -> str | None:
     """The folder of the stored tables' current version, if any."""
-    name = fs.read_text(spark, f"{store_dir}/{CURRENT_POINTER}")
-    return f"{store_dir}/{name.strip()}" if name else None
-
+    return stored_version(spark, store_dir)
 
-def load_crash_tables(spark: SparkSession, csv_paths: dict[str, str], store_dir: str) -> DataFrame:
-    """Read CSV extracts by header name, drop repeated rows and store each as
-    a Parquet table.
 
-    Every table is checked for its file and required columns before any
-    data is read.  The tables are written into a new version folder; the
-    ``_CURRENT`` pointer is switched to it only when all tables are stored,
-    so readers see the previous set or the new set, never a mix.
-    Returns (table, rows_read, rows_kept).
-    """
-    typed = {name: read_csv_typed(spark, path, name) for name, path in csv_paths.items()}
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> str:
+    """Store each frame's distinct rows as a Parquet table in a new version
+    folder of ``store_dir`` and switch the ``_CURRENT`` pointer to it once
+    all are written, so readers see the previous set or the new set, never
+    a mix.  Earlier versions stay in place; the previous pointer is kept
+    under ``_superseded``.  Returns the new version folder."""
     version = f"v-{uuid.uuid4().hex}"
-    rows_read = []
-    for name, df in typed.items():
+    for name, df in tables.items():
         distinct_rows(df).write.mode("errorifexists").parquet(f"{store_dir}/{version}/{name}")
-        rows_read.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
-            F.lit(name).alias("table"), "rows_read"))
     pointer_tmp = f"{store_dir}/_pointer-{uuid.uuid4().hex}"
     fs.write_text(spark, pointer_tmp, version)
     if fs.exists(spark, f"{store_dir}/{CURRENT_POINTER}"):
         fs.rename(spark, f"{store_dir}/{CURRENT_POINTER}", f"{store_dir}/_superseded/{version}{CURRENT_POINTER}")
     fs.rename(spark, pointer_tmp, f"{store_dir}/{CURRENT_POINTER}")
-    kept = None
-    for name in typed:
-        one = spark.read.parquet(f"{store_dir}/{version}/{name}").agg(
-            F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows_kept"))
-        kept = one if kept is None else kept.unionByName(one)
-    read_counts = rows_read[0]
-    for r in rows_read[1:]:
-        read_counts = read_counts.unionByName(r)
-    return read_counts.join(kept, on="table", how="inner").select("table", "rows_read", "rows_kept")
+    return f"{store_dir}/{version}"
+
+
+def store_distinct_extracts(spark: SparkSession, tables_dir: str, store_dir: str,
+                            names: list[str] | None = None) -> str:
+    """De-duplicate raw Parquet extracts once into a store that every
+    analysis can read without de-duplicating again."""
+    names = names or list(model.SCHEMAS)
+    return store_tables(spark, {n: read_table(spark, tables_dir, n) for n in names}, store_dir)
+
+
+def load_crash_tables(spark: SparkSession, csv_paths: dict[str, str], store_dir: str) -> DataFrame:
+    """Read CSV extracts by header name, drop repeated rows and store each as
+    a Parquet table (see :func:`store_tables`).
+
+    Every table is checked for its file and required columns before any
+    data is read.  Returns (table, rows_read, rows_kept).
+    """
+    typed = {name: read_csv_typed(spark, path, name) for name, path in csv_paths.items()}
+    version = store_tables(spark, typed, store_dir)
+    parts = []
+    for name, df in typed.items():
+        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
+        kept = spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
+        parts.append(read.select(F.lit(name).alias("table"), "rows_read",
+                                 F.lit(None).cast("bigint").alias("rows_kept"))
+                     .unionByName(kept.select(F.lit(name).alias("table"),
+                                              F.lit(None).cast("bigint").alias("rows_read"), "rows_kept")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table").agg(F.max("rows_read").alias("rows_read"), F.max("rows_kept").alias("rows_kept"))
 
 
 def store_units_by_month(units: DataFrame, store_dir: str, salt_buckets: int = 16) -> DataFrame:

@@ -73,10 +73,34 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+CURRENT_POINTER = "_CURRENT"
+
+
+def stored_version(spark: SparkSession, tables_dir: str) -> str | None:
+    """The current version folder of a de-duplicated store, if
+    ``tables_dir`` is one (see :func:`crashlens.plans.storage.store_tables`)."""
+    from crashlens.sources import fs
+
+    name = fs.read_text(spark, f"{tables_dir.rstrip('/')}/{CURRENT_POINTER}")
+    return f"{tables_dir.rstrip('/')}/{name.strip()}" if name else None
+
+
 def load_tables(spark: SparkSession, tables_dir: str, names: Iterable[str], dedup: bool = True) -> dict[str, DataFrame]:
-    """Read the named extracts; de-duplicated unless ``dedup`` is False."""
+    """Read the named extracts; de-duplicated unless ``dedup`` is False.
+
+    ``tables_dir`` is either a folder of raw ``<table>.parquet`` extracts,
+    which are de-duplicated here, or a store written by
+    :func:`crashlens.plans.storage.store_tables`, whose tables are already
+    distinct and are read as they are, so analyses prune columns right at
+    the scan and need no de-duplication shuffle.
+    """
+    version = stored_version(spark, tables_dir)
     out = {}
     for name in names:
-        df = read_table(spark, tables_dir, name)
-        out[name] = distinct_rows(df) if dedup else df
+        if version:
+            path = f"{version}/{name}"
+            out[name] = conform(spark.read.parquet(path), name, path)
+        else:
+            df = read_table(spark, tables_dir, name)
+            out[name] = distinct_rows(df) if dedup else df
     return out

@@ -151,3 +151,17 @@ def test_merge_increment_is_idempotent(spark):
     assert (first["rows_before"], first["rows_added"], first["rows_after"]) == (4, 4, 8)
     second = storage.merge_increment(spark, d, {"charges": inc}).collect()[0]
     assert (second["rows_before"], second["rows_added"], second["rows_after"]) == (8, 0, 8)
+
+
+def test_analyses_read_a_distinct_store_without_dedup(spark, sf001):
+    from crashlens import jobs
+
+    store = tempfile.mkdtemp(prefix="crashlens-store-") + "/store"
+    storage.store_distinct_extracts(spark, sf001, store)
+    for job in (jobs.speeding_makes, jobs.top_ethnicity_by_body_style, jobs.crash_rollup,
+                jobs.insured_severe_damage_crashes):
+        raw = sorted(map(tuple, job(spark, sf001).collect()), key=str)
+        stored = sorted(map(tuple, job(spark, store).collect()), key=str)
+        assert raw == stored, job.__name__
+    plan = jobs.two_wheeler_count(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<VEH_BODY_STYL_ID:string>" in plan
