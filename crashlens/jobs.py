@@ -333,3 +333,33 @@ def injury_severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     persons, units = _t(spark, tables_dir, "persons", "units")
     return models.injury_severity_model(persons, units, f"{new_run_dir(spark, 'injury_severity_model')}/model")
+
+
+# Exposure views.
+
+def crash_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlens.plans import exposure
+
+    (units,) = _t(spark, tables_dir, "units")
+    return exposure.crash_hour_profile(units)
+
+
+def plate_licence_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlens.plans import exposure
+
+    persons, units = _t(spark, tables_dir, "persons", "units")
+    return exposure.plate_licence_state_mismatch(persons, units)
+
+
+def vehicle_age_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlens.plans import exposure
+
+    persons, units = _t(spark, tables_dir, "persons", "units")
+    return exposure.vehicle_age_fatality_rates(persons, units)
+
+
+def repeat_vin_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlens.plans import exposure
+
+    (units,) = _t(spark, tables_dir, "units")
+    return exposure.repeat_vin_crashes(units)

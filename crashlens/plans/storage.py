@@ -159,3 +159,11 @@ def merge_increment(spark: SparkSession, stored_dir: str, increments: dict[str,
             F.lit(added).cast("bigint").alias("rows_added"), F.lit(after).cast("bigint").alias("rows_after"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+UNITS_BY_CRASH_MONTH_STORE_SQL = """
+SELECT coalesce(strftime(CRASH_TS, '%Y-%m'), '__none__') AS crash_month, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT DISTINCT * FROM units) GROUP BY 1
+"""

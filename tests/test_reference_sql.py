@@ -4,7 +4,7 @@ their reference SQL, on sf0.01 and on the odd tables (nulls, repeats)."""
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import breakdowns, crashes, history, quality, readings
+from crashlens.plans import breakdowns, crashes, exposure, history, quality, readings
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -45,6 +45,10 @@ CASES = [
     (jobs.late_record_report, quality.LATE_RECORD_REPORT_SQL),
     (jobs.unit_death_reconciliation, quality.UNIT_DEATH_RECONCILIATION_SQL),
     (jobs.unit_record_changes, history.UNIT_RECORD_CHANGES_SQL),
+    (jobs.crash_hour_profile, exposure.CRASH_HOUR_PROFILE_SQL),
+    (jobs.plate_licence_state_mismatch, exposure.PLATE_LICENCE_STATE_MISMATCH_SQL),
+    (jobs.vehicle_age_fatality_rates, exposure.VEHICLE_AGE_FATALITY_RATES_SQL),
+    (jobs.repeat_vin_crashes, exposure.REPEAT_VIN_CRASHES_SQL),
 ]
 
 
