@@ -275,10 +275,10 @@ def unit_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_unit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the current version of every unit and return the stored table."""
+    """Upsert all unit records into a current-version store and return the
+    stored current table."""
     (units,) = _t(spark, tables_dir, "units")
-    current = history.latest_unit_records(units)
-    return storage.store_table(spark, current, f"{new_run_dir(spark, 'latest_unit_records')}/units_current")
+    return history.upsert_unit_versions(units, f"{new_run_dir(spark, 'latest_unit_records')}/units")
 
 
 def units_by_crash_month_store(spark: SparkSession, tables_dir: str) -> DataFrame:

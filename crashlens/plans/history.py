@@ -7,7 +7,7 @@ crash has a distinct UNIT_NBR per unit, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import model
@@ -92,3 +92,39 @@ FROM u
 QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR
   ORDER BY RPT_TS DESC NULLS LAST, VEH_COLOR_ID DESC NULLS LAST, VEH_DMAG_SCL_1_ID DESC NULLS LAST) = 1
 """
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in K]), F.lit(buckets)).cast("int")
+
+
+def upsert_unit_versions(units: DataFrame, store_dir: str, buckets: int = 64) -> DataFrame:
+    """Upsert unit records into a stored current-version table.
+
+    The store keeps two Parquet tables partitioned by a hash bucket of the
+    unit key: ``history`` (every distinct unit row seen so far) and
+    ``current`` (one row per unit key, as :func:`latest_unit_records`).  An
+    upsert appends the incoming rows not yet in the history, then recomputes
+    the current rows of the buckets it touched only and replaces those
+    partitions (dynamic partition overwrite); other buckets are not read or
+    written.  Upserting the same rows again changes nothing.  Returns the
+    stored current table.
+    """
+    from crashlens.sources import fs
+
+    spark = units.sparkSession
+    history, current = f"{store_dir}/history", f"{store_dir}/current"
+    incoming = _keyed(units).distinct().withColumn("bucket", _bucket(buckets))
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    if touched:
+        if fs.exists(spark, history):
+            stored = spark.read.parquet(history).where(F.col("bucket").isin(touched))
+            fresh = incoming.subtract(stored.select(*incoming.columns))
+        else:
+            fresh = incoming
+        fresh.write.mode("append").partitionBy("bucket").parquet(history)
+        rows = spark.read.parquet(history).where(F.col("bucket").isin(touched))
+        latest = latest_unit_records(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
+        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(current))
+    return spark.read.parquet(current).drop("bucket")

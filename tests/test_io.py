@@ -165,3 +165,19 @@ def test_analyses_read_a_distinct_store_without_dedup(spark, sf001):
         assert raw == stored, job.__name__
     plan = jobs.two_wheeler_count(spark, store)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<VEH_BODY_STYL_ID:string>" in plan
+
+
+def test_unit_upserts_in_increments_equal_one_load(spark, sf001):
+    from crashlens.plans import history
+    from crashlens.sources.tables import load_tables
+
+    units = load_tables(spark, sf001, ["units"])["units"]
+    one = tempfile.mkdtemp(prefix="crashlens-upsert-") + "/one"
+    inc = tempfile.mkdtemp(prefix="crashlens-upsert-") + "/inc"
+    cols = ["CRASH_ID", "UNIT_NBR", "RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID", "versions"]
+    whole = sorted(map(tuple, history.upsert_unit_versions(units, one).select(*cols).collect()), key=str)
+    old = F.col("RPT_TS").isNull() | (F.col("RPT_TS") < F.lit("2023-01-01").cast("timestamp_ntz"))
+    history.upsert_unit_versions(units.where(old), inc, buckets=8)
+    history.upsert_unit_versions(units.where(~old), inc, buckets=8)
+    again = history.upsert_unit_versions(units.where(~old), inc, buckets=8)
+    assert sorted(map(tuple, again.select(*cols).collect()), key=str) == whole
