@@ -24,9 +24,13 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's rows (replaces an earlier attempt)."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Store one micro-batch's rows (replaces an earlier attempt), optionally
+    partitioned further inside the batch so readers can prune."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(table, batch_id))
 
 
 def earlier(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:

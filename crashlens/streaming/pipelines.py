@@ -129,9 +129,10 @@ def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str,
                              settle_days: int = 1, trigger=None) -> StreamingQuery:
     """Rows filed more than ``late_after_days`` after the crash go to the
     ``late`` side table.  On-time rows add their (day, crash, unit) keys to
-    the ``unit_keys`` table; the counts of the days a batch touched are then
-    recomputed from that table (reading only those days) and upserted into
-    ``daily``.  A day is marked final once the latest filing time seen is
+    the ``unit_keys`` table (partitioned by batch and crash year, sorted by
+    day); the counts of the days a batch touched are then recomputed from
+    that table, reading only the touched years and skipping other days' row
+    groups, and upserted into ``daily``.  A day is marked final once the latest filing time seen is
     past the day's on-time window plus ``settle_days``: no on-time row for
     it can still arrive in filing order."""
     units = read_stream(spark, source_dir, "units").dropDuplicates()
@@ -143,17 +144,32 @@ def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str,
         changelog.write_batch(batch.where(F.coalesce(late, F.lit(False))), f"{out_dir}/late", batch_id)
         keys = (batch.where(~F.coalesce(late, F.lit(False)) & F.col("CRASH_TS").isNotNull())
                 .select(F.to_date("CRASH_TS").alias("crash_date"), *K).distinct())
-        changelog.append_new_keys(keys, f"{out_dir}/unit_keys", batch_id, ["crash_date", *K])
+        # The days one batch touches are bounded by the calendar, not by the data.
+        days = [r[0] for r in keys.select("crash_date").distinct().collect()]
+        table = f"{out_dir}/unit_keys"
+        prev = changelog.earlier(s, table, batch_id)
+        if prev is not None:
+            prev_years = sorted({d.year for d in days})
+            keys = keys.join(prev.where(F.col("crash_year").isin(prev_years) & F.col("crash_date").isin(days))
+                             .select("crash_date", *K).distinct(),
+                             on=["crash_date", *K], how="left_anti")
+        # Year partitions keep the file count per batch small; rows are sorted
+        # by day inside each file, so day filters skip row groups by their
+        # statistics.
+        years = (keys.withColumn("crash_year", F.year("crash_date")).repartition("crash_year")
+                 .sortWithinPartitions("crash_date"))
+        changelog.write_batch(years, table, batch_id, partition_by=["crash_year"])
         seen = batch.agg(F.max("RPT_TS").alias("max_rpt_ts"))
         prev = changelog.earlier(s, f"{out_dir}/progress", batch_id)
         if prev is not None:
             seen = seen.unionByName(prev.select("max_rpt_ts")).agg(F.max("max_rpt_ts").alias("max_rpt_ts"))
         changelog.write_batch(seen, f"{out_dir}/progress", batch_id)
         max_seen = s.read.parquet(changelog.batch_path(f"{out_dir}/progress", batch_id)).first()[0]
-        touched = keys.select("crash_date").distinct()
-        all_keys = s.read.parquet(f"{out_dir}/unit_keys").where(F.col("batch_id") <= batch_id)
-        day_counts = (all_keys.join(touched, on="crash_date", how="left_semi")
-                      .groupBy("crash_date")
+        touched_years = sorted({d.year for d in days})
+        all_keys = (s.read.parquet(table)
+                    .where((F.col("batch_id") <= batch_id) & F.col("crash_year").isin(touched_years)
+                           & F.col("crash_date").isin(days)))
+        day_counts = (all_keys.groupBy("crash_date")
                       .agg(F.count_distinct("CRASH_ID").alias("crashes"),
                            F.count_distinct(*K).alias("unit_keys")))
         window_end = F.date_add("crash_date", late_after_days + 1 + settle_days).cast("timestamp_ntz")
