@@ -76,4 +76,4 @@ def keep_top_values(df: DataFrame, column: str, n: int, keep_null: bool = True,
     ``n`` rows, so broadcasting it is safe at any input size; a NULL value in
     the list matches nothing."""
     values = top_values(ranked_by if ranked_by is not None else df, column, n, keep_null)
-    return df.join(F.broadcast(values), on=column, how="left_semi")
+    return df.join(F.broadcast(values), on=column, how="left_semi").select(*df.columns)
