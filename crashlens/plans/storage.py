@@ -28,14 +28,19 @@ def current_version(spark: SparkSession, store_dir: str) -> str | None:
     return stored_version(spark, store_dir)
 
 
-def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> str:
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str,
+                 observations: dict | None = None) -> str:
     """Store each frame's distinct rows as a Parquet table in a new version
     folder of ``store_dir`` and switch the ``_CURRENT`` pointer to it once
     all are written, so readers see the previous set or the new set, never
     a mix.  Earlier versions stay in place; the previous pointer is kept
-    under ``_superseded``.  Returns the new version folder."""
+    under ``_superseded``.  With ``observations`` (name -> Observation) the
+    rows read are counted during the same write pass.  Returns the new
+    version folder."""
     version = f"v-{uuid.uuid4().hex}"
     for name, df in tables.items():
+        if observations is not None and name in observations:
+            df = df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
         distinct_rows(df).write.mode("errorifexists").parquet(f"{store_dir}/{version}/{name}")
     pointer_tmp = f"{store_dir}/_pointer-{uuid.uuid4().hex}"
     fs.write_text(spark, pointer_tmp, version)
@@ -58,22 +63,23 @@ def load_crash_tables(spark: SparkSession, csv_paths: dict[str, str], store_dir:
     a Parquet table (see :func:`store_tables`).
 
     Every table is checked for its file and required columns before any
-    data is read.  Returns (table, rows_read, rows_kept).
+    data is read.  Each CSV file is parsed once: rows read are counted while
+    the table is written, rows kept come from the written Parquet footers.
+    Returns (table, rows_read, rows_kept).
     """
+    from pyspark.sql import Observation
+
     typed = {name: read_csv_typed(spark, path, name) for name, path in csv_paths.items()}
-    version = store_tables(spark, typed, store_dir)
-    parts = []
-    for name, df in typed.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
-        parts.append(read.select(F.lit(name).alias("table"), "rows_read",
-                                 F.lit(None).cast("bigint").alias("rows_kept"))
-                     .unionByName(kept.select(F.lit(name).alias("table"),
-                                              F.lit(None).cast("bigint").alias("rows_read"), "rows_kept")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table").agg(F.max("rows_read").alias("rows_read"), F.max("rows_kept").alias("rows_kept"))
+    observed = {name: Observation(f"rows_read_{name}") for name in typed}
+    version = store_tables(spark, typed, store_dir, observed)
+    out = None
+    for name in typed:
+        rows_read = int(observed[name].get["rows"])
+        one = spark.read.parquet(f"{version}/{name}").agg(
+            F.lit(name).alias("table"), F.lit(rows_read).cast("bigint").alias("rows_read"),
+            F.count(F.lit(1)).alias("rows_kept"))
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def store_units_by_month(units: DataFrame, store_dir: str, salt_buckets: int = 16) -> DataFrame:
