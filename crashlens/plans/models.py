@@ -13,7 +13,7 @@ are held out and scored, so a crash never contributes to both.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -66,6 +66,21 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
             .fillna("__missing__", subset=CODES))
 
 
+def _fit_and_store(pipeline: Pipeline, data: DataFrame, model_path: str | None) -> PipelineModel:
+    """Fit, store the model (below the shared folder when no path is given)
+    and return the stored model loaded back.
+
+    Scoring uses the stored model: it is what later scoring jobs use, and it
+    carries no training summary (which holds a reference to the session and
+    would otherwise be shipped with every scoring task).
+    """
+    from crashlens.session import new_run_dir
+
+    path = model_path or f"{new_run_dir(data.sparkSession, 'model')}/model"
+    pipeline.fit(data).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _pipeline(label: str, family: str, max_iter: int = 50) -> Pipeline:
     indexed = [f"{c}__idx" for c in CODES]
     encoded = [f"{c}__vec" for c in CODES]
@@ -87,9 +102,7 @@ def scored_fatality_risk(persons: DataFrame, units: DataFrame, model_path: str |
     """
     data = (person_features(persons, units).where(F.col("DEATH_CNT").isNotNull())
             .withColumn("label", (F.col("DEATH_CNT") >= 1).cast("double")))
-    fitted = _pipeline("label", "binomial").fit(data.where(~held_out()))
-    if model_path:
-        fitted.write().overwrite().save(model_path)
+    fitted = _fit_and_store(_pipeline("label", "binomial"), data.where(~held_out()), model_path)
     scored = fitted.transform(data.where(held_out()))
     return scored.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "label",
                          vector_to_array("probability")[1].alias("death_probability"))
@@ -115,9 +128,7 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, model_path: str
     data = person_features(persons, units).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
     label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="severity_label").fit(data)
     indexed = label_indexer.transform(data)
-    fitted = _pipeline("severity_label", "multinomial").fit(indexed.where(~held_out()))
-    if model_path:
-        fitted.write().overwrite().save(model_path)
+    fitted = _fit_and_store(_pipeline("severity_label", "multinomial"), indexed.where(~held_out()), model_path)
     scored = fitted.transform(indexed.where(held_out()))
     classes = F.array(*[F.lit(c) for c in label_indexer.labels])
     return scored.select(

@@ -32,3 +32,15 @@ def test_injury_severity_predicts_known_classes(spark, sf001):
     majority = (t["persons"].where(F.col("PRSN_INJRY_SEV_ID").isNotNull()).groupBy("PRSN_INJRY_SEV_ID").count()
                 .orderBy(F.desc("count")).first()[1]) / t["persons"].where(F.col("PRSN_INJRY_SEV_ID").isNotNull()).count()
     assert accuracy >= majority - 0.02
+
+
+def test_scoring_works_after_an_observed_write(spark, sf001):
+    # A session that has used an Observation must still score with the models.
+    from pyspark.sql import Observation
+
+    obs = Observation("rows_seen")
+    out = tempfile.mkdtemp(prefix="crashlens-observe-") + "/t"
+    spark.range(10).observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(out)
+    assert obs.get["n"] == 10
+    t = load_tables(spark, sf001, ["persons", "units"])
+    assert models.fatality_risk_model(t["persons"], t["units"]).limit(5).count() == 5
