@@ -15,11 +15,16 @@ import inspect
 from pyspark.sql import SparkSession
 
 from crashlens import jobs
+from crashlens.plans import operations
 
 
 def available() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if not name.startswith("_") and fn.__module__ == jobs.__name__}
+    """Analyses and table operations runnable as ``(spark, tables_dir)``."""
+    out = {}
+    for module in (operations, jobs):
+        out.update({name: fn for name, fn in inspect.getmembers(module, inspect.isfunction)
+                    if not name.startswith("_") and fn.__module__ == module.__name__})
+    return out
 
 
 def main(argv: list[str] | None = None) -> None:
