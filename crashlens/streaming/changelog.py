@@ -47,9 +47,30 @@ def append_new_keys(df: DataFrame, table: str, batch_id: int, keys: list[str]) -
     write_batch(fresh, table, batch_id)
 
 
+SNAPSHOT_POINTER = "_CURRENT"
+
+
+def _snapshot(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """(path, last batch folded in) of the table's current snapshot, if any."""
+    name = fs.read_text(spark, f"{table}_snapshots/{SNAPSHOT_POINTER}")
+    if not name:
+        return None
+    name = name.strip()
+    return f"{table}_snapshots/{name}", int(name.split("-", 1)[1])
+
+
 def current(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest stored version of every key of an upsert table."""
-    df = spark.read.parquet(table)
+    """The latest stored version of every key of an upsert table.
+
+    When the table has been compacted, the snapshot stands for every batch
+    up to the one it folds in, and only later batches are read.
+    """
+    df = spark.read.parquet(table).select("batch_id", *keys, *columns)
+    snap = _snapshot(spark, table)
+    if snap is not None:
+        path, through = snap
+        base = spark.read.parquet(path).select(F.lit(through).alias("batch_id"), *keys, *columns)
+        df = base.unionByName(df.where(F.col("batch_id") > through))
     if not keys:
         latest = df.agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("__v"))
     else:
@@ -57,5 +78,34 @@ def current(spark: SparkSession, table: str, keys: list[str], columns: list[str]
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in columns])
 
 
+def compact(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> str | None:
+    """Fold every stored batch into a snapshot of the current view.
+
+    The snapshot is written as a new folder and the table's snapshot pointer
+    is switched to it afterwards, so readers never see a partial snapshot.
+    Batch partitions are left in place (they are the table's history).
+    Returns the snapshot folder, or None when there is nothing to fold.
+    """
+    if not fs.exists(spark, table):
+        return None
+    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    snap = _snapshot(spark, table)
+    if snap is not None and snap[1] >= last:
+        return snap[0]
+    view = current(spark, table, keys, columns)
+    name = f"through-{last}"
+    path = f"{table}_snapshots/{name}"
+    view.write.mode("overwrite").parquet(path)
+    tmp = f"{table}_snapshots/_pointer-{name}"
+    fs.write_text(spark, tmp, name)
+    pointer = f"{table}_snapshots/{SNAPSHOT_POINTER}"
+    if fs.exists(spark, pointer):
+        fs.rename(spark, pointer, f"{table}_snapshots/_superseded/{name}{SNAPSHOT_POINTER}")
+    fs.rename(spark, tmp, pointer)
+    return path
+
+
 def stored(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")

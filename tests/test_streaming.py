@@ -94,3 +94,19 @@ def test_speeding_by_make(spark, units):
                       lambda s, o: P.start_speeding_charges_by_make(spark, s, units.dropDuplicates(), o))
     got = {r[0]: r[1] for r in P.speeding_charges_by_make_result(spark, out).collect()}
     assert got == {"FORD": 2, "YAMAHA": 1, "NA": 1, "BMW": 1, "KIA": 1}
+
+
+def test_compaction_keeps_the_current_view(spark, units):
+    from crashlens.streaming import changelog
+
+    out = _two_rounds(spark, "units", units, lambda s, o: P.start_make_harm_totals(spark, s, o))
+    before = sorted(map(tuple, P.make_harm_totals_result(spark, out).collect()), key=str)
+    assert changelog.compact(spark, f"{out}/totals", ["VEH_MAKE_ID"], ["TOTAL_HARM", "unit_rows"])
+    after = sorted(map(tuple, P.make_harm_totals_result(spark, out).collect()), key=str)
+    assert after == before
+    # A later batch still updates the compacted view.
+    extra = units.where(F.col("CRASH_ID") == 5).withColumn("TOT_INJRY_CNT", F.lit(10))
+    extra.write.mode("append").parquet(f"{out.rsplit('/', 1)[0]}/landing")
+    P.start_make_harm_totals(spark, f"{out.rsplit('/', 1)[0]}/landing", out).awaitTermination()
+    got = {r[0]: r[1] for r in P.make_harm_totals_result(spark, out).collect()}
+    assert got["KIA"] == dict(before_row[:2] for before_row in before)["KIA"] + 10
