@@ -68,3 +68,41 @@ def test_per_key_counts_equal_plain_joins(spark, persons, units, charges):
     ]
     for df, sql in cases:
         assert_same(rows_of_spark(df), [tuple(r) for r in con.execute(sql).fetchall()])
+
+
+PERSON_B = st.fixed_dictionaries({
+    "CRASH_ID": CRASH, "UNIT_NBR": UNIT, "PRSN_NBR": st.sampled_from([1, 2]),
+    "PRSN_ETHNICITY_ID": st.sampled_from(["WHITE", "ASIAN", "NA", None]),
+    "PRSN_ALC_RSLT_ID": st.sampled_from(["Positive", "POSITIVE", None]),
+    "DRVR_ZIP": st.sampled_from(["02134", "75001", None]),
+})
+UNIT_B = st.fixed_dictionaries({
+    "CRASH_ID": CRASH, "UNIT_NBR": UNIT,
+    "VEH_BODY_STYL_ID": st.sampled_from(["PASSENGER CAR, 2-DOOR", "PASSENGER CAR,4-DOOR", "VAN", "NA", None]),
+    "UNIT_DESC_ID": st.sampled_from(["MOTOR VEHICLE", "TOWED"]),
+    "FIN_RESP_TYPE_ID": st.sampled_from(["LIABILITY INSURANCE POLICY", "NA", None]),
+    "VEH_DMAG_SCL_1_ID": st.sampled_from(["DAMAGED 5", "DAMAGED 4", "NA", None]),
+    "VEH_DMAG_SCL_2_ID": st.sampled_from(["DAMAGED 7 HIGHEST", "NO DAMAGE", None]),
+})
+DAMAGE = st.fixed_dictionaries({
+    "CRASH_ID": CRASH, "DAMAGED_PROPERTY": st.sampled_from(["", " ", "FENCE", None]),
+})
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(persons=st.lists(PERSON_B, min_size=1, max_size=12), units=st.lists(UNIT_B, min_size=1, max_size=8),
+       damages=st.lists(DAMAGE, min_size=1, max_size=6))
+def test_style_zip_and_damage_analyses_equal_plain_joins(spark, persons, units, damages):
+    rows = {"persons": persons, "units": units, "damages": damages}
+    con = _duck(rows)
+    t = {name: _frame(spark, name, r).distinct() for name, r in rows.items()}
+    cases = [
+        (standard.top_ethnicity_by_body_style(t["persons"], t["units"]), standard.TOP_ETHNICITY_BY_BODY_STYLE_SQL),
+        (standard.alcohol_crash_zips(t["persons"], t["units"]), standard.ALCOHOL_CRASH_ZIPS_SQL),
+        (standard.insured_severe_damage_crashes(t["damages"], t["units"]),
+         standard.INSURED_SEVERE_DAMAGE_CRASHES_SQL),
+        (readings.insured_severe_damage_numeric(t["damages"], t["units"]),
+         readings.INSURED_SEVERE_DAMAGE_NUMERIC_SQL),
+    ]
+    for df, sql in cases:
+        assert_same(rows_of_spark(df), [tuple(r) for r in con.execute(sql).fetchall()])
