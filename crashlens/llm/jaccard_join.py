@@ -10,7 +10,7 @@ so does the cheapest way to find them.
   is scanned; partners share a block.
 
 The boundary is where enumerating subsets starts to cost more than scanning
-lists.  Sets that share a list entry, directly or over others, form a cluster.
+lists.  Sets with too many elements of their own are set aside before.  Sets that share a list entry, directly or over others, form a cluster.
 The sets of a cluster are then compared exactly, in chunks, so that a cluster
 of many thousand near copies is the work of many tasks, and links are never
 written out as pairs.
@@ -18,6 +18,7 @@ written out as pairs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from math import ceil
 
@@ -54,10 +55,24 @@ class ShingleSets:
         values, owners = values[order], owners[order]
         new = np.ones(len(values), bool)
         new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
-        self.values, self.owners = values[new], owners[new]
-        self.counts = np.bincount(self.owners, minlength=len(text)).astype(np.int64)
+        self._keep(values[new], owners[new], len(text))
+
+    def _keep(self, values: np.ndarray, owners: np.ndarray, rows: int) -> None:
+        self.values, self.owners = values, owners
+        self.counts = np.bincount(owners, minlength=rows).astype(np.int64)
         self.first = np.cumsum(self.counts) - self.counts
 
+    @classmethod
+    def stored(cls, elements: pa.Array) -> ShingleSets:
+        """Sets that :meth:`packed` has written."""
+        rows, sets = elements.to_pylist(), cls.__new__(cls)
+        owners = np.repeat(np.arange(len(rows)), [len(x) // 8 for x in rows])
+        sets._keep(np.frombuffer(b"".join(rows), np.uint64), owners, len(rows))
+        return sets
+
+    def packed(self) -> list[bytes]:
+        return [self.values[a : a + n].tobytes() for a, n in zip(self.first, self.counts)]
+
 
 class SizeClasses:
     """Which sizes can be partners, and by how many elements they differ.
@@ -126,12 +141,75 @@ def candidate_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(rows)
 
 
-def _send(batches: Iterator[pa.RecordBatch], size: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Packs each slice's keys by bucket.  Of documents that share a key in
-    the slice, only the smallest id goes under it; the others go under a key
-    of that id."""
-    for batch in slices(batches, "text"):
-        keys, rows = candidate_keys(ShingleSets(text_column(batch, "text"), size), percent)
+def _packed(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The values of each bucket as bytes: one row per bucket."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    cuts = [0, *cuts, len(bucket)] if len(bucket) else [0]
+    return bucket[cuts[:-1]].astype(np.int64), [[c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])] for c in columns]
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
+def _partnered(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Ids of the documents that may have a partner.
+
+    Of a set of n elements, a partner lacks (1 - similarity) n at most.  So a
+    set with more elements that no other has is done with.  That is counted on
+    a part of all elements, chosen by hash, two and a half times as many as
+    may be lacking.  Elements that a slice of documents has twice are sent
+    once for the slice; equal 32-bit hashes only let more sets pass.
+    """
+    part = np.uint64(min(250 * (100 - percent), 10_000))
+    everywhere = np.uint16(0xFFFF)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = ShingleSets(text_column(batch, "text"), size)
+            values = mix(sets.values + _STEP)
+            chosen = values % np.uint64(10_000) < part
+            found, at, often = np.unique(values[chosen], return_index=True, return_counts=True)
+            owner = np.where(often > 1, everywhere, sets.owners[chosen][at].astype(np.uint16))
+            number, (elements, owners) = _packed(_bucket(found, buckets), found.astype(np.uint32), owner)
+            ids, lacking = np.asarray(batch.column(0)), sets.counts * (100 - percent) // 100
+            lacking[sets.counts == 0] = -1  # an empty set has no partner
+            name = uuid.uuid4().int >> 65
+            yield pa.record_batch([
+                pa.array([name] * (len(number) + 1), pa.int64()), pa.array([-1, *number], pa.int64()),
+                pa.array([ids.tobytes(), *elements], pa.binary()), pa.array([lacking.tobytes(), *owners], pa.binary()),
+            ], ["slice", "bucket", "elements", "owners"])
+
+    def alone(table):
+        elements = [np.frombuffer(x, np.uint32) for x in table["elements"].to_pylist()]
+        owners = [np.frombuffer(x, np.uint16) for x in table["owners"].to_pylist()]
+        _, back, often = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+        single = np.split(often[back] == 1, np.cumsum([len(x) for x in elements])[:-1])
+        counts = [np.bincount(o[s & (o != everywhere)]).astype(np.uint32).tobytes() for o, s in zip(owners, single)]
+        return pa.table({"slice": table["slice"], "alone": pa.array(counts, pa.binary())})
+
+    def decide(directory, counts):
+        ids = np.frombuffer(directory["elements"][0].as_py(), np.int64)
+        total = np.zeros(len(ids), np.int64)
+        for row in counts["alone"].to_pylist():
+            part = np.frombuffer(row, np.uint32)
+            total[: len(part)] += part
+        return pa.table({"id": np.unique(ids[total <= np.frombuffer(directory["owners"][0].as_py(), np.int64)])})
+
+    sent = staged(docs.mapInArrow(send, "slice long, bucket long, elements binary, owners binary"), "jaccard")
+    counts = sent.filter("bucket >= 0").groupBy("bucket").applyInArrow(alone, "slice long, alone binary")
+    decided = sent.filter("bucket < 0").groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(decide, "id long")
+    return decided.distinct()
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packs the keys of each slice of sets by bucket.  Of sets that share a
+    key in the slice, only the smallest id goes under it; the others go under
+    a key of that id."""
+    for batch in slices(batches, "elements", 8 << 20):
+        keys, rows = candidate_keys(ShingleSets.stored(text_column(batch, "elements")), percent)
         ids = np.asarray(batch.column(0))[rows]
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
@@ -142,16 +220,10 @@ def _send(batches: Iterator[pa.RecordBatch], size: int, percent: int, buckets: i
         under = mix(links[:, 0].astype(np.uint64) + _STEP)
         keys = np.concatenate([keys[first], under, under])
         ids = np.concatenate([ids[first], links[:, 0], links[:, 1]])
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        order = np.argsort(bucket, kind="stable")
-        keys, ids, bucket = keys[order], ids[order], bucket[order]
-        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.empty(0, int)
-        ends = [*cuts[1:], len(keys)]
-        yield pa.record_batch([
-            pa.array(bucket[cuts].astype(np.int64)),
-            pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-            pa.array([ids[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-        ], ["bucket", "keys", "ids"])
+        number, (packed_keys, packed_ids) = _packed(_bucket(keys, buckets), keys, ids)
+        yield pa.record_batch(
+            [pa.array(number), pa.array(packed_keys, pa.binary()), pa.array(packed_ids, pa.binary())], ["bucket", "keys", "ids"]
+        )
 
 
 def _scan(table):
@@ -232,20 +304,18 @@ def jaccard_components(
     known = docs.filter("id is not null")
     buckets = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (16 << 20) + 1
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _send(batches, size, percent, buckets)
-
-    candidates = known.mapInArrow(send, "bucket long, keys binary, ids binary").groupBy("bucket").applyInArrow(_scan, "a long, b long")
-    clusters = staged(connected_components(candidates).withColumnRenamed("component", "cluster"), "jaccard")
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = ShingleSets(text_column(batch, "text"), size)
-            elements = [sets.values[a : a + n].tobytes() for a, n in zip(sets.first, sets.counts)]
-            yield pa.record_batch([*batch.columns[:2], pa.array(elements, pa.binary())], ["id", "cluster", "elements"])
+            yield pa.record_batch([batch.column(0), pa.array(sets.packed(), pa.binary())], ["id", "elements"])
+
+    partnered = staged(_partnered(known, size, percent, buckets), "jaccard")
+    sets = staged(known.join(partnered, "id").select("id", "text").mapInArrow(gather, "id long, elements binary"), "jaccard")
+    keyed = sets.mapInArrow(lambda batches: _keyed(batches, percent, buckets), "bucket long, keys binary, ids binary")
+    candidates = keyed.groupBy("bucket").applyInArrow(_scan, "a long, b long")
+    clusters = staged(connected_components(candidates).withColumnRenamed("component", "cluster"), "jaccard")
 
-    members = known.join(clusters, "id").select("id", "cluster", "text").mapInArrow(gather, "id long, cluster long, elements binary")
-    members = staged(members.withColumn("digest", F.sha2("elements", 256)), "jaccard")
+    members = staged(sets.join(clusters, "id").withColumn("digest", F.sha2("elements", 256)), "jaccard")
     same = members.groupBy("digest").agg(
         F.min("id").alias("first_id"), F.count_distinct("id").alias("copies"), F.min("cluster").alias("cluster")
     )

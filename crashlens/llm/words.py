@@ -19,6 +19,9 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
+#: Rows of a slice at most, so that their numbers fit in 16 bits.
+MOST_ROWS = 50_000
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(8)] + [2**64 - 1], np.uint64)
 
@@ -40,7 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
         size = np.concatenate([[0], np.cumsum(text_lengths(text))])
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(size, size[at] + most_bytes, "right")) - 1)
+            end = max(at + 1, min(at + MOST_ROWS, int(np.searchsorted(size, size[at] + most_bytes, "right")) - 1))
             yield batch.slice(at, end - at)
             at = end
 
