@@ -310,18 +310,18 @@ def jaccard_components(
             yield pa.record_batch([batch.column(0), pa.array(sets.packed(), pa.binary())], ["id", "elements"])
 
     partnered = staged(_partnered(known, size, percent, buckets), "jaccard")
-    sets = staged(known.join(partnered, "id").select("id", "text").mapInArrow(gather, "id long, elements binary"), "jaccard")
+    # A merge join at every size: the ids grow with the input, so they are never broadcast.
+    sets = known.join(partnered.hint("merge"), "id").select("id", "text").mapInArrow(gather, "id long, elements binary")
+    sets = staged(sets.withColumn("digest", F.sha2("elements", 256)), "jaccard")
     keyed = sets.mapInArrow(lambda batches: _keyed(batches, percent, buckets), "bucket long, keys binary, ids binary")
     candidates = keyed.groupBy("bucket").applyInArrow(_scan, "a long, b long")
-    clusters = staged(connected_components(candidates).withColumnRenamed("component", "cluster"), "jaccard")
+    clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
 
-    members = staged(sets.join(clusters, "id").withColumn("digest", F.sha2("elements", 256)), "jaccard")
-    same = members.groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.count_distinct("id").alias("copies"), F.min("cluster").alias("cluster")
-    )
+    members = staged(sets.select("id", "digest").distinct().join(clusters, "id"), "jaccard")
+    same = members.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.min("cluster").alias("cluster"))
     same = staged(same, "jaccard")
-    distinct = members.join(same.select("digest", F.col("first_id").alias("id"), "copies"), ["digest", "id"]).dropDuplicates(["id"])
-    compared = staged(_in_chunks(distinct).groupBy("task").applyInArrow(_compare(percent), "id long, root long, links long"), "jaccard")
+    tasks = _in_chunks(sets, same).groupBy("task").applyInArrow(_compare(percent), "id long, root long, links long")
+    compared = staged(tasks, "jaccard")
 
     parts = connected_components(compared.select(F.col("root").alias("a"), F.col("id").alias("b")))
     degree = compared.groupBy("id").agg(F.sum("links").alias("links"))
@@ -345,12 +345,13 @@ def jaccard_components(
     )
 
 
-def _in_chunks(sets: DataFrame) -> DataFrame:
-    """Deals the sets of each cluster to chunks, and every two chunks to a
-    task.  Several small clusters share a task."""
-    sizes = staged(sets.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")), "jaccard")
+def _in_chunks(sets: DataFrame, same: DataFrame) -> DataFrame:
+    """Deals one of each group of equal sets to a chunk of its cluster, and
+    every two chunks to a task.  Several small clusters share a task."""
+    sizes = staged(same.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")), "jaccard")
     tasks = ceil((sizes.agg(F.sum(F.col("chunks") * F.col("chunks"))).first()[0] or 0) / 16) + 1
-    dealt = sets.join(sizes, "cluster").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    dealt = same.join(sizes, "cluster").withColumnRenamed("first_id", "id").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    dealt = sets.join(dealt.hint("merge"), ["id", "digest"])
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     dealt = dealt.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
     task = F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(tasks))
