@@ -32,7 +32,11 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Words that a task remembers, about 200 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+#: Words of more bytes are merged with a heap.
+LONG = 64
+#: Above every rank.
+NO_MERGE = 1 << 24
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,20 +68,53 @@ class Bpe:
         for rank, merge in enumerate(model["model"]["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.merges[vocabulary[a], vocabulary[b]] = (rank, vocabulary[a + b])
-
-    def merge(self, word: bytes) -> list[int]:
-        """The token ids of one word: the pair of lowest rank is merged, the
-        leftmost first, until none is left."""
-        ids, merges = [self.single[b] for b in word], self.merges
-        if len(ids) > 40:
-            return self._merge_long(ids)
-        while len(ids) > 1:
-            best = min(((merges[p][0], k) for k, p in enumerate(zip(ids, ids[1:])) if p in merges), default=None)
-            if best is None:
-                break
-            k = best[1]
-            ids[k : k + 2] = [merges[ids[k], ids[k + 1]][1]]
-        return ids
+        table = np.array([(a << 32 | b, rank, i) for (a, b), (rank, i) in self.merges.items()], np.int64)
+        self.pairs, self.pair_ranks, self.pair_ids = table[np.argsort(table[:, 0])].T.copy()
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word as little-endian 32-bit integers.
+
+        In a word, the pair of lowest rank is merged, the leftmost first,
+        until none is left.  All words advance together, one merge a step;
+        very long words are merged on their own.
+        """
+        out = [b""] * len(words)
+        live = np.array([k for k, w in enumerate(words) if len(w) <= LONG], np.int64)
+        for k in {*range(len(words))}.difference(live.tolist()):
+            out[k] = np.array(self._merge_long([self.single[b] for b in words[k]]), "<u4").tobytes()
+        length = np.array([len(words[k]) for k in live], np.int64)
+        ids = np.array(self.single, np.int64)[np.frombuffer(b"".join([words[k] for k in live]), np.uint8)]
+        last = np.zeros(len(ids), bool)
+        last[np.cumsum(length) - 1] = True
+        ranks, merged = self._ranks(ids, last, np.arange(len(ids)))
+        while len(live):
+            first = np.cumsum(length) - length
+            place = np.arange(len(ids))
+            best = np.minimum.reduceat(ranks * len(ids) + place, first)
+            going = best < NO_MERGE * len(ids)
+            done = np.repeat(~going, length)
+            flat, at = ids[done].astype("<u4").tobytes(), 0
+            for k, n in zip(live[~going].tolist(), length[~going].tolist()):
+                out[k] = flat[at : at + 4 * n]
+                at += 4 * n
+            at = best[going] % len(ids)
+            ids[at], last[at] = merged[at], last[at + 1]
+            stay = ~done
+            stay[at + 1] = False
+            moved = np.cumsum(stay)[at] - 1
+            ids, last, ranks, merged = ids[stay], last[stay], ranks[stay], merged[stay]
+            live, length = live[going], length[going] - 1
+            near = np.concatenate([moved, moved[moved > 0] - 1])
+            ranks[near], merged[near] = self._ranks(ids, last, near)
+        return out
+
+    def _ranks(self, ids: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the tokens at these places, the rank of the merge with the next
+        token of the word, and the merged token."""
+        pair = ids[at] << 32 | ids[np.minimum(at + 1, len(ids) - 1)]
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        there = (self.pairs[place] == pair) & ~last[at]
+        return np.where(there, self.pair_ranks[place], NO_MERGE), self.pair_ids[place]
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same in n log n steps: pairs wait in a heap, tokens are linked."""
@@ -113,10 +150,11 @@ class Encoder:
             self.known = {}
         new = [*{w for words in split for w in words if w not in self.known}]
         raw = [w.encode() for w in new]
-        for word, data, ids in zip(new, raw, self.lexicon.find(raw)):
-            if ids is None:
-                ids = self.bpe.special.get(word) or np.array(self.bpe.merge(data), "<u4").tobytes()
-            self.known[word] = ids
+        ids = self.lexicon.find(raw)
+        unseen = [k for k, found in enumerate(ids) if found is None]
+        for k, merged in zip(unseen, self.bpe.merge([raw[k] for k in unseen])):
+            ids[k] = self.bpe.special.get(new[k]) or merged
+        self.known.update(zip(new, ids))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _words(self, text: str) -> list[str]:
@@ -168,7 +206,7 @@ def encode_texts(
     words = [w.encode() for w in frequent_words(docs.select("text"), lexicon_words)]
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     folder = tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())  # Spark removes it when it ends
-    build({w: tuple(bpe.merge(w)) for w in words}).tofile(f"{folder}/{name}")
+    build(dict(zip(words, bpe.merge(words)))).tofile(f"{folder}/{name}")
     spark.sparkContext.addFile(f"{folder}/{name}")
     shared = spark.sparkContext.broadcast(definition)
 

@@ -14,9 +14,9 @@ import numpy as np
 _HEAD = 4
 
 
-def build(entries: dict[bytes, tuple[int, ...]]) -> np.ndarray:
-    """The automaton of non-empty words and their ids, as one array of
-    32-bit integers."""
+def build(entries: dict[bytes, bytes]) -> np.ndarray:
+    """The automaton of non-empty words and their ids (little-endian 32-bit
+    integers), as one array of 32-bit integers."""
     words = sorted(entries)
     states: dict[tuple, int] = {}
     arcs: list[tuple] = []  # of every state: (label, target, words below the target)
@@ -56,8 +56,8 @@ def build(entries: dict[bytes, tuple[int, ...]]) -> np.ndarray:
             before.append(passed)
             passed += sizes[target]
     ids = [entries[w] for w in words]
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = [x for row in ids for x in row]
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+    flat = np.frombuffer(b"".join(ids), "<u4")
     return np.concatenate([[len(arcs), len(keys), len(words), root], finals, keys, targets, before, ends, flat]).astype("<u4")
 
 

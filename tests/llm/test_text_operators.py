@@ -123,9 +123,10 @@ def test_special_tokens_and_odd_characters():
     library = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         bpe = bpe_codec.Bpe(file.read())
-    lexicon = bpe_codec.Lexicon(bpe_codec.build({w: tuple(bpe.merge(w)) for w in (b" the", b"there", b"here", b"a")}))
+    frequent = [b" the", b"there", b"here", b"a"]
+    lexicon = bpe_codec.Lexicon(bpe_codec.build(dict(zip(frequent, bpe.merge(frequent)))))
     encoder, rnd = bpe_codec.Encoder(bpe, lexicon), random.Random(4)
-    parts = ["a", " the", "there", "\n", "  ", "　", "é", "́", "<|endoftext|>", "<|end", "1", "½", "漢", "🙂", "'ll", "Q" * 50, "\x00"]
+    parts = ["a", " the", "there", "\n", "  ", "　", "é", "́", "<|endoftext|>", "<|end", "1", "½", "漢", "🙂", "'ll", "Q" * 50, "Zz" * 40, "\x00"]
     for text in ("".join(rnd.choices(parts, k=12)) for _ in range(500)):
         assert [*memoryview(encoder.encode([text])[0]).cast("I")] == library.encode(text, add_special_tokens=False).ids
 
