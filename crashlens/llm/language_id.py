@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashlens.llm.staging import staged
 from crashlens.llm.words import Words, mix, slices, text_column
 
 UNDETERMINED = "und"
@@ -184,8 +185,12 @@ def fit_language_model(
     """
     key = F.xxhash64(f"`{id_column}`", F.lit(11))
     rows = documents.select(key.alias("key"), F.col(f"`{text_column_name}`").alias("text"), F.col(f"`{label_column}`").alias("label"))
+    rows = rows.filter("label is not null and text is not null")
+    # Twice as many as wanted by the range of the hash, so that no task gets a label's every row; then the first of them.
+    wanted = rows.groupBy("label").agg((F.lit(2.0 * SAMPLE_DOCUMENTS) / F.count("*")).alias("part"))
+    rows = rows.join(staged(wanted, "language"), "label").filter(F.shiftrightunsigned("key", 11) / F.lit(2.0**53) <= F.col("part"))
     first = F.row_number().over(Window.partitionBy("label").orderBy("key", "text"))
-    rows = rows.filter("label is not null and text is not null").withColumn("place", first).filter(F.col("place") <= SAMPLE_DOCUMENTS)
+    rows = rows.withColumn("place", first).filter(F.col("place") <= SAMPLE_DOCUMENTS)
     words = F.regexp_extract_all("text", F.lit(WORD), 0)
     begin = F.pmod("key", F.greatest(F.size("words") - SAMPLE_WORDS, F.lit(0)) + 1) + 1
     spans = rows.withColumn("words", words).select("label", "key", F.slice("words", begin.cast("int"), SAMPLE_WORDS).alias("words"))
