@@ -5,9 +5,8 @@ so does the cheapest way to find them.
 
 * Light sets are so small that a partner differs by one element at most.
   Every subset that lacks one element is enumerated; partners share one.
-* Heavy sets are cut into blocks of elements by hash, more blocks than
-  partners can differ in elements.  An inverted list of each block's content
-  is scanned; partners share a block.
+* Heavy sets are entered in the inverted lists of their rarest elements, as
+  many as it takes for partners to meet in one.  The lists are scanned.
 
 The boundary is where enumerating subsets starts to cost more than scanning
 lists.  Sets with too many elements of their own are set aside before.  Sets that share a list entry, directly or over others, form a cluster.
@@ -34,7 +33,7 @@ from crashlens.llm.words import Words, mix, ngram_hashes, slices, text_column
 #: What scanning a list entry costs, as a multiple of writing a subset's key.
 SCAN_COST = 3
 #: Sets of a cluster that are compared with as many others at once.
-CHUNK = 64
+CHUNK = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,71 +73,42 @@ class ShingleSets:
         return [self.values[a : a + n].tobytes() for a, n in zip(self.first, self.counts)]
 
 
-class SizeClasses:
-    """Which sizes can be partners, and by how many elements they differ.
+def light_limit(percent: int) -> int:
+    """The largest set that is handled as light.
 
-    Classes are so wide that a set's larger partners are in its own class or
-    the next.
+    Partners up to this size differ in one element at most, and a set has no
+    more subsets to write than scanning the lists of its prefix would cost.
     """
+    size = 0
+    while 2 * (size + 1) * (100 - percent) // (100 + percent) < 2 and size + 2 <= SCAN_COST * max(4, prefix_length(size + 1, percent)) * 2:
+        size += 1
+    return size
 
-    def __init__(self, percent: int, largest: int):
-        self.percent = percent
-        self.light = 0  # the largest set that is handled as light
-        while self.differing(2 * (self.light + 1)) < 2 and self.light + 2 <= SCAN_COST * 2 * self.blocks(self.light + 1):
-            self.light += 1
-        self.ends = [max(self.light, 1)]
-        while self.ends[-1] < 2 * largest:
-            self.ends.append(max(self.ends[-1] + 1, self.ends[-1] * 100 // percent))
 
-    def differing(self, sizes: int) -> int:
-        """The most elements that only one of two partners has, from the sum of their sizes."""
-        return sizes * (100 - self.percent) // (100 + self.percent)
+def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many of a set's rarest elements hold at least one of any partner's rarest."""
+    return size - (size * percent + 99) // 100 + 1
 
-    def blocks(self, largest: int) -> int:
-        """Two more than can differ, so that two blocks are equal at least."""
-        return self.differing(2 * largest) + 2
 
+def candidate_keys(sets: ShingleSets, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and the rows that have them; partners share one at least.
 
-def candidate_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and the rows that have them; partners share one at least."""
-    classes = SizeClasses(percent, int(sets.counts.max(initial=1)))
-    values, owners = mix(sets.values ^ _STEP), sets.owners
+    ``frequency`` is that of each element in all sets; elements are ordered by
+    it, rarest first.
+    """
+    light, values = light_limit(percent), mix(sets.values ^ _STEP)
     total = np.zeros(len(sets.counts), np.uint64)
-    np.add.at(total, owners, values)
+    np.add.at(total, sets.owners, values)
     filled = np.flatnonzero(sets.counts)
-    keys, rows = [mix(total[filled])], [filled]  # equal sets, whatever their size
-
-    small = sets.counts[owners] <= classes.light
-    keys.append(mix(total[owners[small]] - values[small]))
-    rows.append(owners[small])
-
-    own = np.searchsorted(classes.ends, sets.counts)
-    for ahead in (0, 1):
-        level = own + ahead
-        row_blocks = np.array([classes.blocks(end) for end in classes.ends] + [1])[np.minimum(level, len(classes.ends))]
-        heavy = filled[level[filled] > 0]
-        row_blocks[np.setdiff1d(np.arange(len(row_blocks)), heavy)] = 0
-        begin = np.cumsum(row_blocks) - row_blocks
-        content, held = np.zeros(row_blocks.sum(), np.uint64), np.zeros(row_blocks.sum(), bool)
-        chosen = row_blocks[owners] > 0
-        salt = level[owners[chosen]].astype(np.uint64) * _STEP
-        block = begin[owners[chosen]] + (mix(sets.values[chosen] + salt) % row_blocks[owners[chosen]].astype(np.uint64)).astype(np.int64)
-        np.add.at(content, block, values[chosen])
-        held[block] = True
-        row = np.repeat(np.arange(len(row_blocks)), row_blocks)
-        number = np.arange(len(row)) - begin[row]
-        place = mix(level[row].astype(np.uint64) * _STEP + number.astype(np.uint64))
-        keys.append(mix(content[held] ^ place[held]))
-        rows.append(row[held])
-        # Two empty blocks may be all that partners share.
-        empty = np.flatnonzero(~held)
-        for i, a in enumerate(empty.tolist()):
-            for b in empty[i + 1 :].tolist():
-                if row[a] != row[b]:
-                    break
-                keys.append(mix(np.array([place[a] ^ mix(place[b : b + 1])[0]])))
-                rows.append(row[a : a + 1])
-    return np.concatenate(keys), np.concatenate(rows)
+    small = sets.counts[sets.owners] <= light
+    keys = [mix(total[filled]), mix(total[sets.owners[small]] - values[small])]  # whole sets, and subsets without one element
+    rows = [filled, sets.owners[small]]
+
+    order = np.lexsort((sets.values, frequency, sets.owners))
+    place = np.arange(len(order)) - np.repeat(sets.first, sets.counts)
+    listed = (place < prefix_length(sets.counts, percent)[sets.owners]) & (frequency[order] > 1)
+    listed &= 100 * sets.counts[sets.owners] >= percent * (light + 1)
+    return np.concatenate([*keys, sets.values[order][listed]]), np.concatenate([*rows, sets.owners[listed]])
 
 
 def _packed(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
@@ -204,13 +174,47 @@ def _partnered(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFr
     return decided.distinct()
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _frequencies(sets: DataFrame, buckets: int) -> DataFrame:
+    """For each slice, the elements that more than one set has, and in how many."""
+
+    def send(key, table):
+        elements = np.frombuffer(b"".join(table["elements"].to_pylist()), np.uint64)
+        found, often = np.unique(elements, return_counts=True)
+        number, (packed, counts) = _packed(_bucket(found, buckets), found, often.astype(np.uint32))
+        return pa.table({
+            "bucket": pa.array(number), "slice": pa.array([key[0].as_py()] * len(number), pa.int64()),
+            "found": pa.array(packed, pa.binary()), "often": pa.array(counts, pa.binary()),
+        })
+
+    def add(table):
+        sent = [np.frombuffer(x, np.uint64) for x in table["found"].to_pylist()]
+        often = np.concatenate([np.frombuffer(x, np.uint32) for x in table["often"].to_pylist()])
+        _, back = np.unique(np.concatenate(sent), return_inverse=True)
+        total = np.bincount(back, often).astype(np.uint32)[back]
+        parts = np.split(total, np.cumsum([len(x) for x in sent])[:-1])
+        return pa.table({
+            "slice": table["slice"], "found": pa.array([x[t > 1].tobytes() for x, t in zip(sent, parts)], pa.binary()),
+            "often": pa.array([t[t > 1].tobytes() for t in parts], pa.binary()),
+        })
+
+    sent = sets.groupBy("slice").applyInArrow(send, "bucket long, slice long, found binary, often binary")
+    return sent.groupBy("bucket").applyInArrow(add, "slice long, found binary, often binary")
+
+
+def _keyed(percent: int, buckets: int):
     """Packs the keys of each slice of sets by bucket.  Of sets that share a
     key in the slice, only the smallest id goes under it; the others go under
     a key of that id."""
-    for batch in slices(batches, "elements", 8 << 20):
-        keys, rows = candidate_keys(ShingleSets.stored(text_column(batch, "elements")), percent)
-        ids = np.asarray(batch.column(0))[rows]
+
+    def keyed(table, frequencies):
+        sets = ShingleSets.stored(table["elements"])
+        found = np.frombuffer(b"".join(frequencies["found"].to_pylist()), np.uint64)
+        often = np.frombuffer(b"".join(frequencies["often"].to_pylist()), np.uint32)
+        order = np.argsort(found)
+        found, often = np.append(found[order], np.uint64(2**64 - 1)), np.append(often[order], np.uint32(1))
+        place = np.minimum(np.searchsorted(found, sets.values), len(found) - 1)
+        keys, rows = candidate_keys(sets, np.where(found[place] == sets.values, often[place], 1), percent)
+        ids = table["id"].to_numpy()[rows]
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
         first = np.ones(len(keys), bool)
@@ -221,9 +225,9 @@ def _keyed(batches: Iterator[pa.RecordBatch], percent: int, buckets: int) -> Ite
         keys = np.concatenate([keys[first], under, under])
         ids = np.concatenate([ids[first], links[:, 0], links[:, 1]])
         number, (packed_keys, packed_ids) = _packed(_bucket(keys, buckets), keys, ids)
-        yield pa.record_batch(
-            [pa.array(number), pa.array(packed_keys, pa.binary()), pa.array(packed_ids, pa.binary())], ["bucket", "keys", "ids"]
-        )
+        return pa.table({"bucket": pa.array(number), "keys": pa.array(packed_keys, pa.binary()), "ids": pa.array(packed_ids, pa.binary())})
+
+    return keyed
 
 
 def _scan(table):
@@ -307,13 +311,17 @@ def jaccard_components(
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = ShingleSets(text_column(batch, "text"), size)
-            yield pa.record_batch([batch.column(0), pa.array(sets.packed(), pa.binary())], ["id", "elements"])
+            name = pa.array([uuid.uuid4().int >> 65] * batch.num_rows, pa.int64())
+            yield pa.record_batch([batch.column(0), name, pa.array(sets.packed(), pa.binary())], ["id", "slice", "elements"])
 
     partnered = staged(_partnered(known, size, percent, buckets), "jaccard")
     # A merge join at every size: the ids grow with the input, so they are never broadcast.
-    sets = known.join(partnered.hint("merge"), "id").select("id", "text").mapInArrow(gather, "id long, elements binary")
+    sets = known.join(partnered.hint("merge"), "id").select("id", "text").mapInArrow(gather, "id long, slice long, elements binary")
     sets = staged(sets.withColumn("digest", F.sha2("elements", 256)), "jaccard")
-    keyed = sets.mapInArrow(lambda batches: _keyed(batches, percent, buckets), "bucket long, keys binary, ids binary")
+    frequencies = _frequencies(sets.select("slice", "elements"), buckets)
+    keyed = sets.groupBy("slice").cogroup(frequencies.groupBy("slice")).applyInArrow(
+        _keyed(percent, buckets), "bucket long, keys binary, ids binary"
+    )
     candidates = keyed.groupBy("bucket").applyInArrow(_scan, "a long, b long")
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
 
