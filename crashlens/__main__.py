@@ -1,6 +1,8 @@
 """Run one analysis from the command line.
 
-    spark-submit -m crashlens <analysis> <tables_dir> [--out PATH] [--format parquet|csv|json]
+    python -m crashlens <analysis> <tables_dir> [--out PATH] [--format parquet|csv|json]
+    python -m crashlens full_report <folder of <table>.csv files> --out PATH [--format csv|json]
+    python -m crashlens load_crash_tables <folder of <table>.csv files> --out STORE
     python -m crashlens --list
 
 Without ``--out`` the answer is printed (analyses return small frames);
@@ -15,7 +17,15 @@ import inspect
 from pyspark.sql import SparkSession
 
 from crashlens import jobs
-from crashlens.plans import operations
+from crashlens import model
+from crashlens.plans import operations, report, storage
+from crashlens.sources.sinks import CSV_OPTIONS
+
+#: Jobs that read CSV files and store what they make: the tables they need and what runs them.
+STORING = {
+    "full_report": (model.REPORT_TABLES, report.full_report),
+    "load_crash_tables": (list(model.SCHEMAS), storage.load_crash_tables),
+}
 
 
 def available() -> dict:
@@ -38,16 +48,24 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     analyses = available()
     if args.list or not args.analysis:
-        print("\n".join(sorted(analyses)))
+        print("\n".join(sorted([*analyses, *STORING])))
         return
-    if args.analysis not in analyses:
+    if args.analysis not in analyses and args.analysis not in STORING:
         parser.error(f"unknown analysis {args.analysis!r}; use --list")
     if not args.tables_dir:
         parser.error("tables_dir is required")
     spark = SparkSession.builder.appName(f"crashlens-{args.analysis}").getOrCreate()
+    if args.analysis in STORING:
+        if not args.out:
+            parser.error(f"{args.analysis} needs --out")
+        tables, run = STORING[args.analysis]
+        paths = {name: f"{args.tables_dir.rstrip('/')}/{name}.csv" for name in tables}
+        options = {"file_format": "json" if args.format == "json" else "csv"} if run is report.full_report else {}
+        run(spark, paths, args.out, **options).show(args.rows, truncate=False)
+        return
     df = analyses[args.analysis](spark, args.tables_dir)
     if args.out:
-        df.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
+        df.write.mode("errorifexists").format(args.format).options(**CSV_OPTIONS).save(args.out)
     else:
         df.show(args.rows, truncate=False)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ UNIT_CODES = [
     "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_PARKED_FL", "VEH_MAKE_ID",
 ]
 CODES = PERSON_CODES + UNIT_CODES
+MOST_VEHICLE_AGE = 120
 
 
 def held_out() -> F.Column:
@@ -40,29 +41,30 @@ def held_out() -> F.Column:
 
 
 def unit_features(units: DataFrame) -> DataFrame:
-    """One row per unit key: the latest version's coded columns and model
-    year (implausible years read as missing)."""
-    rest = [c for c in UNIT_CODES + ["VEH_MOD_YEAR"] if c not in
+    """One row per unit key: the latest version's coded columns and the
+    vehicle's age at the crash (implausible ages read as missing; a model year
+    may begin in the year before)."""
+    rest = [c for c in UNIT_CODES + ["VEH_MOD_YEAR", "CRASH_TS"] if c not in
             ("VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID")]
     order = ["RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID"] + rest
     latest = (units.where(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
               .groupBy(*K).agg(F.max(F.struct(*order)).alias("__u")))
-    year = F.col("__u.VEH_MOD_YEAR")
+    age = F.year("__u.CRASH_TS") - F.col("__u.VEH_MOD_YEAR")
     return latest.select(*K, *[F.col(f"__u.{c}").alias(c) for c in UNIT_CODES],
-                         F.when(year.between(1900, 2030), year).alias("VEH_MOD_YEAR"))
+                         F.when(age.between(-1, MOST_VEHICLE_AGE), F.greatest(age, F.lit(0))).alias("VEH_AGE"))
 
 
 def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct person rows with their unit's attributes and numeric
-    features (age and model year, imputed, with missing flags)."""
+    features (age and vehicle age, imputed, with missing flags)."""
     joined = persons.join(unit_features(units), on=K, how="left")
     age = F.col("PRSN_AGE")
-    year = F.col("VEH_MOD_YEAR")
+    vehicle_age = F.col("VEH_AGE")
     return (joined
             .withColumn("age", F.coalesce(age, F.lit(35)).cast("double"))
             .withColumn("age_missing", age.isNull().cast("double"))
-            .withColumn("vehicle_age", F.coalesce(F.lit(2024) - year, F.lit(10)).cast("double"))
-            .withColumn("vehicle_age_missing", year.isNull().cast("double"))
+            .withColumn("vehicle_age", F.coalesce(vehicle_age, F.lit(10)).cast("double"))
+            .withColumn("vehicle_age_missing", vehicle_age.isNull().cast("double"))
             .fillna("__missing__", subset=CODES))
 
 
@@ -126,12 +128,13 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, model_path: str
     """Predicted injury severity class for each held-out person row with a
     recorded severity, with the predicted class's probability."""
     data = person_features(persons, units).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
-    label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="severity_label").fit(data)
-    indexed = label_indexer.transform(data)
-    fitted = _fit_and_store(_pipeline("severity_label", "multinomial"), indexed.where(~held_out()), model_path)
-    scored = fitted.transform(indexed.where(held_out()))
-    classes = F.array(*[F.lit(c) for c in label_indexer.labels])
+    training = data.where(~held_out())
+    severities = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="severity_label").fit(training)
+    pipeline = _pipeline("severity_label", "multinomial")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=severities.labels)
+    pipeline.setStages([*pipeline.getStages(), names])  # stored with the model, so later jobs get class names
+    scored = _fit_and_store(pipeline, severities.transform(training), model_path).transform(data.where(held_out()))
     return scored.select(
         "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID",
-        F.element_at(classes, F.col("prediction").cast("int") + 1).alias("predicted_severity"),
+        "predicted_severity",
         F.array_max(vector_to_array("probability")).alias("confidence"))

@@ -59,7 +59,7 @@ def _deaths_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deaths by make stored as a one-file CSV folder with a header, read
-    back as text columns (the writer trims surrounding spaces of text)."""
+    back as text columns."""
     from crashlens.session import new_run_dir
     from crashlens.sources.sinks import publish, write_table_answer
 
@@ -310,7 +310,7 @@ LOAD_TABLES_TYPED_SQL = "\nUNION ALL\n".join(
     for t, s in model.SCHEMAS.items())
 # The CSV writer trims surrounding spaces of text fields.
 CSV_SINK_SQL = f"""
-SELECT trim(VEH_MAKE_ID) AS VEH_MAKE_ID, CAST(count(*) AS VARCHAR) AS unit_rows,
+SELECT VEH_MAKE_ID, CAST(count(*) AS VARCHAR) AS unit_rows,
        CAST(coalesce(sum(DEATH_CNT), 0) AS VARCHAR) AS deaths,
        CAST(count(*) FILTER (WHERE DEATH_CNT >= 1) AS VARCHAR) AS fatal_rows
 FROM {_U} GROUP BY VEH_MAKE_ID

@@ -137,7 +137,7 @@ def fatal_crash_car_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> D
     fatal = (persons.where(F.col("PRSN_TYPE_ID").isin(model.DRIVERS) & (F.col("DEATH_CNT") == 1)
                            & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
              .select("CRASH_ID").distinct())
-    per_crash = (units.where(F.col("VEH_BODY_STYL_ID").startswith("PASSENGER CAR") & has_keys())
+    per_crash = (units.where(F.col("VEH_BODY_STYL_ID").startswith("PASSENGER CAR"))
                  .select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID").distinct()
                  .groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n")))
     per_make = (per_crash.join(fatal, on="CRASH_ID", how="inner")
@@ -240,6 +240,5 @@ WITH f AS (SELECT DISTINCT CRASH_ID FROM persons
 SELECT VEH_MAKE_ID, CAST(count(DISTINCT (CRASH_ID, UNIT_NBR)) AS BIGINT) AS COUNT
 FROM units
 WHERE starts_with(VEH_BODY_STYL_ID, 'PASSENGER CAR') AND CRASH_ID IN (SELECT CRASH_ID FROM f)
-  AND UNIT_NBR IS NOT NULL
 GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
 """

@@ -33,8 +33,7 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: s
     """Store each frame's distinct rows as a Parquet table in a new version
     folder of ``store_dir`` and switch the ``_CURRENT`` pointer to it once
     all are written, so readers see the previous set or the new set, never
-    a mix.  Earlier versions stay in place; the previous pointer is kept
-    under ``_superseded``.  With ``observations`` (name -> Observation) the
+    a mix.  Earlier versions stay in place.  With ``observations`` (name -> Observation) the
     rows read are counted during the same write pass.  Returns the new
     version folder."""
     version = f"v-{uuid.uuid4().hex}"
@@ -42,11 +41,7 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: s
         if observations is not None and name in observations:
             df = df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
         distinct_rows(df).write.mode("errorifexists").parquet(f"{store_dir}/{version}/{name}")
-    pointer_tmp = f"{store_dir}/_pointer-{uuid.uuid4().hex}"
-    fs.write_text(spark, pointer_tmp, version)
-    if fs.exists(spark, f"{store_dir}/{CURRENT_POINTER}"):
-        fs.rename(spark, f"{store_dir}/{CURRENT_POINTER}", f"{store_dir}/_superseded/{version}{CURRENT_POINTER}")
-    fs.rename(spark, pointer_tmp, f"{store_dir}/{CURRENT_POINTER}")
+    fs.replace_text(spark, f"{store_dir}/{CURRENT_POINTER}", version)
     return f"{store_dir}/{version}"
 
 

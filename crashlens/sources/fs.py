@@ -7,6 +7,8 @@ Only markers, renames and listings are done here; data moves through Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any path that fits a glob pattern, exists."""
+    fs, p = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place of the previous one in a single rename,
+    so readers find the old or the new text.  HDFS does this atomically; other
+    file systems remove the old file right before."""
+    staged = f"{path}-{uuid.uuid4().hex}"
+    write_text(spark, staged, text)
+    fs, source = _fs_and_path(spark, staged)
+    _, target = _fs_and_path(spark, path)
+    sc = spark.sparkContext
+    options = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = sc._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

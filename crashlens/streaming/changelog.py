@@ -98,12 +98,7 @@ def compact(spark: SparkSession, table: str, keys: list[str], columns: list[str]
     name = f"through-{last}"
     path = f"{table}_snapshots/{name}"
     view.write.mode("overwrite").parquet(path)
-    tmp = f"{table}_snapshots/_pointer-{name}"
-    fs.write_text(spark, tmp, name)
-    pointer = f"{table}_snapshots/{SNAPSHOT_POINTER}"
-    if fs.exists(spark, pointer):
-        fs.rename(spark, pointer, f"{table}_snapshots/_superseded/{name}{SNAPSHOT_POINTER}")
-    fs.rename(spark, tmp, pointer)
+    fs.replace_text(spark, f"{table}_snapshots/{SNAPSHOT_POINTER}", name)
     return path
 
 

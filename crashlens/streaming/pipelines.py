@@ -33,9 +33,13 @@ K = model.UNIT_KEY
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(model.SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The arriving files of a table; a micro-batch takes all that are there
+    unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(model.SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _start(df: DataFrame, out_dir: str, name: str, handler, mode: str = "update",
@@ -53,8 +57,8 @@ def _upsert_handler(table: str):
 
 # Running count of two-wheeler unit rows.
 
-def start_two_wheeler_count(spark: SparkSession, source_dir: str, out_dir: str, trigger=None) -> StreamingQuery:
-    units = read_stream(spark, source_dir, "units")
+def start_two_wheeler_count(spark: SparkSession, source_dir: str, out_dir: str, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    units = read_stream(spark, source_dir, "units", files_per_batch)
     counts = (units.where(F.col("VEH_BODY_STYL_ID").isin(model.TWO_WHEELERS)).dropDuplicates()
               .groupBy().agg(F.count(F.lit(1)).alias("VEHICLE_COUNT")))
     return _start(counts, out_dir, "two_wheeler_count", _upsert_handler(f"{out_dir}/count"), trigger=trigger)
@@ -67,8 +71,8 @@ def two_wheeler_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # One alert per crash whose male deaths exceed two.
 
 def start_male_fatality_alerts(spark: SparkSession, source_dir: str, out_dir: str, min_deaths: int = 3,
-                               trigger=None) -> StreamingQuery:
-    persons = read_stream(spark, source_dir, "persons")
+                               trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    persons = read_stream(spark, source_dir, "persons", files_per_batch)
     counts = (persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") == 1)).dropDuplicates()
               .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("male_deaths")))
 
@@ -91,8 +95,8 @@ def male_fatality_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Per-make injuries plus deaths.
 
-def start_make_harm_totals(spark: SparkSession, source_dir: str, out_dir: str, trigger=None) -> StreamingQuery:
-    units = read_stream(spark, source_dir, "units")
+def start_make_harm_totals(spark: SparkSession, source_dir: str, out_dir: str, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    units = read_stream(spark, source_dir, "units", files_per_batch)
     totals = (units.where(F.col("TOT_INJRY_CNT").isNotNull() & F.col("DEATH_CNT").isNotNull()).dropDuplicates()
               .groupBy("VEH_MAKE_ID")
               .agg(F.sum(F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT")).alias("TOTAL_HARM"),
@@ -107,11 +111,11 @@ def make_harm_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # Speeding charges per make, looking up each charge's unit in a stored table.
 
 def start_speeding_charges_by_make(spark: SparkSession, source_dir: str, units: DataFrame, out_dir: str,
-                                   keyword: str = "SPEEDING", trigger=None) -> StreamingQuery:
+                                   keyword: str = "SPEEDING", trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
     """``units`` is the stored (static) units table; each arriving charge
     counts once for each distinct make among the units rows of its key."""
     makes = units.select(*K, "VEH_MAKE_ID").distinct()
-    charges = read_stream(spark, source_dir, "charges")
+    charges = read_stream(spark, source_dir, "charges", files_per_batch)
     counts = (charges.where(F.col("CHARGE").contains(keyword)).dropDuplicates()
               .join(makes, on=K, how="inner")
               .groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("speeding_charges")))
@@ -126,7 +130,7 @@ def speeding_charges_by_make_result(spark: SparkSession, out_dir: str) -> DataFr
 # Daily crash and unit counts, with late rows set aside.
 
 def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str, late_after_days: int = 7,
-                             settle_days: int = 1, trigger=None) -> StreamingQuery:
+                             settle_days: int = 1, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
     """Rows filed more than ``late_after_days`` after the crash go to the
     ``late`` side table.  On-time rows add their (day, crash, unit) keys to
     the ``unit_keys`` table (partitioned by batch and crash year, sorted by
@@ -135,7 +139,7 @@ def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str,
     groups, and upserted into ``daily``.  A day is marked final once the latest filing time seen is
     past the day's on-time window plus ``settle_days``: no on-time row for
     it can still arrive in filing order."""
-    units = read_stream(spark, source_dir, "units").dropDuplicates()
+    units = read_stream(spark, source_dir, "units", files_per_batch).dropDuplicates()
     late = F.col("RPT_TS") > F.col("CRASH_TS") + F.expr(f"INTERVAL {late_after_days} DAYS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -156,7 +160,7 @@ def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str,
         # Year partitions keep the file count per batch small; rows are sorted
         # by day inside each file, so day filters skip row groups by their
         # statistics.
-        years = (keys.withColumn("crash_year", F.year("crash_date")).repartition("crash_year")
+        years = (keys.withColumn("crash_year", F.year("crash_date")).repartitionByRange("crash_date", *K)
                  .sortWithinPartitions("crash_date"))
         changelog.write_batch(years, table, batch_id, partition_by=["crash_year"])
         seen = batch.agg(F.max("RPT_TS").alias("max_rpt_ts"))
@@ -171,7 +175,7 @@ def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str,
                            & F.col("crash_date").isin(days)))
         day_counts = (all_keys.groupBy("crash_date")
                       .agg(F.count_distinct("CRASH_ID").alias("crashes"),
-                           F.count_distinct(*K).alias("unit_keys")))
+                           F.count_distinct(F.struct(*K)).alias("unit_keys")))
         window_end = F.date_add("crash_date", late_after_days + 1 + settle_days).cast("timestamp_ntz")
         final = F.lit(max_seen).cast("timestamp_ntz") >= window_end
         daily = day_counts.select("crash_date", "crashes", "unit_keys",
@@ -188,11 +192,12 @@ def daily_crash_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Distinct person rows written once.
 
-def start_dedup_persons(spark: SparkSession, source_dir: str, out_dir: str, trigger=None) -> list[StreamingQuery]:
+def start_dedup_persons(spark: SparkSession, source_dir: str, out_dir: str, trigger=None,
+                        files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Two queries over the same source: the de-duplicated rows go to an
     append-only Parquet sink (exactly-once through the file sink's commit
     log), and a running count of rows read goes to ``rows_in``."""
-    persons = read_stream(spark, source_dir, "persons")
+    persons = read_stream(spark, source_dir, "persons", files_per_batch)
     sink = (persons.dropDuplicates().writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{out_dir}/checkpoint/dedup_persons_sink")
             .trigger(**(trigger or AVAILABLE_NOW)).start(f"{out_dir}/persons"))
@@ -212,8 +217,8 @@ def dedup_persons_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Hit-and-run alerts, once per unit key.
 
-def start_hit_and_run_alerts(spark: SparkSession, source_dir: str, out_dir: str, trigger=None) -> StreamingQuery:
-    units = read_stream(spark, source_dir, "units")
+def start_hit_and_run_alerts(spark: SparkSession, source_dir: str, out_dir: str, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    units = read_stream(spark, source_dir, "units", files_per_batch)
     firsts = (units.where((F.col("VEH_HNR_FL") == "Y") & F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
               .groupBy(*K).agg(F.min("RPT_TS").alias("first_rpt_ts")))
 
@@ -234,8 +239,8 @@ def hit_and_run_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Per-crash summary kept current as person records arrive.
 
-def start_crash_summary_upsert(spark: SparkSession, source_dir: str, out_dir: str, trigger=None) -> StreamingQuery:
-    persons = read_stream(spark, source_dir, "persons")
+def start_crash_summary_upsert(spark: SparkSession, source_dir: str, out_dir: str, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    persons = read_stream(spark, source_dir, "persons", files_per_batch)
     summary = (persons.where(F.col("CRASH_ID").isNotNull()).dropDuplicates()
                .groupBy("CRASH_ID")
                .agg(F.count(F.lit(1)).alias("persons"),

@@ -26,5 +26,5 @@ def test_json_sink_round_trip(spark, sf001):
     assert len(records) == len(csv_rows)
     for rec in records:
         make = rec.get("VEH_MAKE_ID")
-        row = csv_rows[(make.strip() if make else None, str(rec["unit_rows"]))]
+        row = csv_rows[(make, str(rec["unit_rows"]))]
         assert str(rec["unit_rows"]) == row["unit_rows"] and str(rec["deaths"]) == row["deaths"]
