@@ -7,10 +7,14 @@ crash has a distinct UNIT_NBR per unit, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import model
+from crashlens.sources import fs
+from crashlens.sources.tables import CURRENT_POINTER
 
 K = model.UNIT_KEY
 
@@ -49,6 +53,17 @@ def unit_record_changes(units: DataFrame) -> DataFrame:
     return agg.where(F.col("versions") >= 2)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Of the rows of each unit key, the most recently filed one, with the
+    sum of their ``versions``."""
+    first = ["RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID"]
+    rest = [c for c in rows.columns if c not in [*K, *first, "versions"]]
+    agg = rows.groupBy(*K).agg(
+        F.max(F.struct(*first, *rest)).alias("__latest"),
+        F.sum("versions").alias("versions"))
+    return agg.select(*K, "__latest.*", "versions")
+
+
 def latest_unit_records(units: DataFrame) -> DataFrame:
     """The most recently filed row of each unit key, with the number of
     distinct rows (versions) of the key.
@@ -57,18 +72,22 @@ def latest_unit_records(units: DataFrame) -> DataFrame:
     VEH_COLOR_ID, VEH_DMAG_SCL_1_ID, ...); struct ordering puts NULL below
     any value, so a NULL RPT_TS is the oldest.
     """
-    rest = [c for c in units.columns if c not in K + ["RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID"]]
-    order = ["RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID"] + rest
-    agg = _keyed(units).groupBy(*K).agg(
-        F.max(F.struct(*order)).alias("__latest"),
-        F.count(F.lit(1)).alias("versions"))
-    cols = [F.col(c) if c in K else F.col(f"__latest.{c}").alias(c) for c in LATEST_COLUMNS]
-    return agg.select(*cols, "versions")
+    return _latest(_keyed(units).withColumn("versions", F.lit(1))).select(*LATEST_COLUMNS, "versions")
 
 
 def new_rows(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """Distinct increment rows not already stored (NULLs compare equal)."""
-    return increment.select(*stored.columns).distinct().subtract(stored)
+    """Distinct increment rows not already stored (NULLs compare equal).
+
+    The stored rows that the increment repeats are found first: a small
+    increment is broadcast for that, and the stored table is scanned where it
+    lies instead of being shuffled.
+    """
+    rows = increment.select(*stored.columns).distinct()
+    same = F.lit(True)
+    for c in stored.columns:
+        same = same & F.col(f"stored.`{c}`").eqNullSafe(F.col(f"added.`{c}`"))
+    repeated = stored.alias("stored").join(rows.alias("added"), same, "left_semi")
+    return rows.subtract(repeated)
 
 
 # Reference SQL (DuckDB) over views named after the tables.
@@ -94,37 +113,35 @@ QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR
 """
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in K]), F.lit(buckets)).cast("int")
-
-
-def upsert_unit_versions(units: DataFrame, store_dir: str, buckets: int = 64) -> DataFrame:
+def upsert_unit_versions(units: DataFrame, store_dir: str) -> DataFrame:
     """Upsert unit records into a stored current-version table.
 
-    The store keeps two Parquet tables partitioned by a hash bucket of the
-    unit key: ``history`` (every distinct unit row seen so far) and
-    ``current`` (one row per unit key, as :func:`latest_unit_records`).  An
-    upsert appends the incoming rows not yet in the history, then recomputes
-    the current rows of the buckets it touched only and replaces those
-    partitions (dynamic partition overwrite); other buckets are not read or
-    written.  Upserting the same rows again changes nothing.  Returns the
-    stored current table.
-    """
-    from crashlens.sources import fs
+    Each upsert adds one folder to ``history``, with the distinct unit rows
+    not seen before, and merges them with the previous ``current`` table (one
+    row per unit key and its number of versions) into a new one.  The history
+    is scanned for repeated rows, but not shuffled or aggregated again.
 
+    The ``_CURRENT`` file names the upserts that count, one a line, and is
+    replaced last: a stopped upsert changes nothing, and neither does
+    upserting the same rows again.  Returns the stored current table.
+    """
     spark = units.sparkSession
+    pointer = f"{store_dir}/{CURRENT_POINTER}"
+    done = (fs.read_text(spark, pointer) or "").split()
     history, current = f"{store_dir}/history", f"{store_dir}/current"
-    incoming = _keyed(units).distinct().withColumn("bucket", _bucket(buckets))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if touched:
-        if fs.exists(spark, history):
-            stored = spark.read.parquet(history).where(F.col("bucket").isin(touched))
-            fresh = incoming.subtract(stored.select(*incoming.columns))
-        else:
-            fresh = incoming
-        fresh.write.mode("append").partitionBy("bucket").parquet(history)
-        rows = spark.read.parquet(history).where(F.col("bucket").isin(touched))
-        latest = latest_unit_records(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(current))
-    return spark.read.parquet(current).drop("bucket")
+    incoming = _keyed(units)
+    if done:
+        fresh = new_rows(spark.read.parquet(*[f"{history}/{name}" for name in done]), incoming)
+    else:
+        fresh = incoming.distinct()
+    name = f"upsert-{uuid.uuid4().hex}"
+    fresh.write.parquet(f"{history}/{name}")
+    fresh = spark.read.parquet(f"{history}/{name}")
+    if not done or not fresh.isEmpty():
+        rows = fresh.withColumn("versions", F.lit(1).cast("bigint"))
+        if done:
+            rows = rows.unionByName(spark.read.parquet(f"{current}/{done[-1]}"))
+        _latest(rows).write.parquet(f"{current}/{name}")
+        done.append(name)
+        fs.replace_text(spark, pointer, "\n".join(done))
+    return spark.read.parquet(f"{current}/{done[-1]}").select(*LATEST_COLUMNS, "versions")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens import model
 from crashlens.functions.codes import month_text
+from crashlens.plans.history import new_rows
 from crashlens.plans.quality import classify_rows, status_counts
 from crashlens.sources import fs
 from crashlens.sources.csv import read_csv_typed
@@ -105,61 +106,44 @@ def store_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 def validate_and_store(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Split each de-duplicated extract into valid and bad rows.
 
-    Valid rows are stored per table under ``valid/<table>``; bad rows go to
-    one ``quarantine`` table with the table name, the reason and the row as
-    JSON text.  Returns rows per table and status, zeros included.
+    Each table is stored once under ``checked/<table>``, partitioned by
+    status, so ``status=valid`` holds its valid rows.  Bad rows also go to one
+    ``quarantine`` table with the table name, the reason and the row as JSON
+    text.  Returns rows per table and status, zeros included, counted from
+    what was stored.
     """
-    units = tables["units"]
-    classified = {name: classify_rows(name, df, units) for name, df in tables.items()}
-    bad = None
-    for name, df in classified.items():
-        df.persist()
-        publish(spark, lambda path, d=df: d.where(F.col("status") == "valid").drop("status").write.parquet(path),
-                f"{out_dir}/valid/{name}")
-        rows = df.where(F.col("status") != "valid").select(
+    keys = store_table(spark, tables["units"].select(*model.UNIT_KEY).distinct(), f"{out_dir}/unit_keys")
+    checked, bad = {}, None
+    for name, df in tables.items():
+        target = f"{out_dir}/checked/{name}"
+        classified = classify_rows(name, df, keys)
+        publish(spark, lambda path: classified.write.partitionBy("status").parquet(path), target)
+        checked[name] = spark.read.schema(classified.schema).parquet(target)
+        rows = checked[name].where(F.col("status") != "valid").select(
             F.lit(name).alias("table"), F.col("status").alias("reason"),
-            F.to_json(F.struct(*[c for c in df.columns if c != "status"])).alias("record"))
+            F.to_json(F.struct(*df.columns)).alias("record"))
         bad = rows if bad is None else bad.unionByName(rows)
-    publish(spark, lambda path: bad.write.parquet(path), f"{out_dir}/quarantine")
-    counts = status_counts({name: spark.read.parquet(f"{out_dir}/valid/{name}").withColumn("status", F.lit("valid"))
-                            for name in classified})
-    q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("table", F.col("reason").alias("status")).agg(
-        F.count(F.lit(1)).alias("n"))
-    result = (counts.join(q, on=["table", "status"], how="left")
-              .select("table", "status",
-                      (F.col("rows") + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("rows")))
-    for df in classified.values():
-        df.unpersist()
-    return result
+    store_table(spark, bad, f"{out_dir}/quarantine")
+    return status_counts(checked)
 
 
 def merge_increment(spark: SparkSession, stored_dir: str, increments: dict[str, DataFrame]) -> DataFrame:
     """Append to each stored table the increment rows it does not hold yet.
 
     New rows are the distinct increment rows minus the stored rows (NULLs
-    compare equal), so merging the same increment again adds nothing.
+    compare equal), so merging the same increment again adds nothing, and
+    merging it after a stop adds what is still missing.
     Returns (table, rows_before, rows_added, rows_after).
     """
-    from crashlens.plans.history import new_rows
-
-    out = None
-    for name, inc in increments.items():
+    counts = []
+    for name, increment in increments.items():
         path = f"{stored_dir}/{name}"
         stored = spark.read.parquet(path)
         before = stored.count()
-        added_rows = new_rows(stored, inc)
-        staging = f"{stored_dir}/_staging/{uuid.uuid4().hex}/{name}"
-        added_rows.write.parquet(staging)
-        added = spark.read.parquet(staging).count()
-        if added:
-            spark.read.parquet(staging).write.mode("append").parquet(path)
-        fs.delete_own(spark, staging.rsplit("/", 1)[0])
+        new_rows(stored, increment).write.mode("append").parquet(path)
         after = spark.read.parquet(path).count()
-        one = spark.range(1).select(
-            F.lit(name).alias("table"), F.lit(before).cast("bigint").alias("rows_before"),
-            F.lit(added).cast("bigint").alias("rows_added"), F.lit(after).cast("bigint").alias("rows_after"))
-        out = one if out is None else out.unionByName(one)
-    return out
+        counts.append((name, before, after - before, after))
+    return spark.createDataFrame(counts, "table string, rows_before long, rows_added long, rows_after long")
 
 
 # Reference SQL (DuckDB) over views named after the tables.

@@ -22,6 +22,8 @@ stop).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,7 +116,9 @@ def start_speeding_charges_by_make(spark: SparkSession, source_dir: str, units:
                                    keyword: str = "SPEEDING", trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
     """``units`` is the stored (static) units table; each arriving charge
     counts once for each distinct make among the units rows of its key."""
-    makes = units.select(*K, "VEH_MAKE_ID").distinct()
+    path = f"{out_dir}/makes/{uuid.uuid4().hex}"  # stored once, so that no micro-batch reads the units again
+    units.select(*K, "VEH_MAKE_ID").distinct().write.parquet(path)
+    makes = spark.read.parquet(path)
     charges = read_stream(spark, source_dir, "charges", files_per_batch)
     counts = (charges.where(F.col("CHARGE").contains(keyword)).dropDuplicates()
               .join(makes, on=K, how="inner")
@@ -217,22 +221,24 @@ def dedup_persons_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Hit-and-run alerts, once per unit key.
 
-def start_hit_and_run_alerts(spark: SparkSession, source_dir: str, out_dir: str, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+def start_hit_and_run_alerts(spark: SparkSession, source_dir: str, out_dir: str, trigger=None,
+                             files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Two queries over the same source: the state store lets each unit key
+    through once, into an append-only Parquet sink, and the earliest filing
+    time of every key is kept in ``first_seen``.  Neither reads what earlier
+    batches wrote."""
     units = read_stream(spark, source_dir, "units", files_per_batch)
-    firsts = (units.where((F.col("VEH_HNR_FL") == "Y") & F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
-              .groupBy(*K).agg(F.min("RPT_TS").alias("first_rpt_ts")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        changelog.write_batch(batch, f"{out_dir}/first_seen", batch_id)
-        changelog.append_new_keys(batch.select(*K), f"{out_dir}/alerts", batch_id, K)
-        batch.unpersist()
-
-    return _start(firsts, out_dir, "hit_and_run_alerts", handle, trigger=trigger)
+    fled = units.where((F.col("VEH_HNR_FL") == "Y") & F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
+    alerts = (fled.select(*K).dropDuplicates().writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{out_dir}/checkpoint/hit_and_run_alerts")
+              .trigger(**(trigger or AVAILABLE_NOW)).start(f"{out_dir}/alerts"))
+    firsts = _start(fled.groupBy(*K).agg(F.min("RPT_TS").alias("first_rpt_ts")), out_dir, "hit_and_run_first_seen",
+                    _upsert_handler(f"{out_dir}/first_seen"), trigger=trigger)
+    return [alerts, firsts]
 
 
 def hit_and_run_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    alerts = changelog.stored(spark, f"{out_dir}/alerts").select(*K)
+    alerts = spark.read.schema(model.SCHEMAS["units"]).parquet(f"{out_dir}/alerts").select(*K)
     firsts = changelog.current(spark, f"{out_dir}/first_seen", K, ["first_rpt_ts"])
     return alerts.join(firsts, on=K, how="inner")
 

@@ -177,7 +177,7 @@ def test_unit_upserts_in_increments_equal_one_load(spark, sf001):
     cols = ["CRASH_ID", "UNIT_NBR", "RPT_TS", "VEH_COLOR_ID", "VEH_DMAG_SCL_1_ID", "versions"]
     whole = sorted(map(tuple, history.upsert_unit_versions(units, one).select(*cols).collect()), key=str)
     old = F.col("RPT_TS").isNull() | (F.col("RPT_TS") < F.lit("2023-01-01").cast("timestamp_ntz"))
-    history.upsert_unit_versions(units.where(old), inc, buckets=8)
-    history.upsert_unit_versions(units.where(~old), inc, buckets=8)
-    again = history.upsert_unit_versions(units.where(~old), inc, buckets=8)
+    history.upsert_unit_versions(units.where(old), inc)
+    history.upsert_unit_versions(units.where(~old), inc)
+    again = history.upsert_unit_versions(units.where(~old), inc)
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == whole
