@@ -181,3 +181,27 @@ def test_unit_upserts_in_increments_equal_one_load(spark, sf001):
     history.upsert_unit_versions(units.where(~old), inc)
     again = history.upsert_unit_versions(units.where(~old), inc)
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == whole
+
+
+def test_stopped_unit_upsert_changes_nothing(spark, monkeypatch):
+    import pytest
+
+    from crashlens.plans import history
+    from tests.edge_tables import edge_table
+
+    units = edge_table(spark, "units")
+    recolored = units.where("CRASH_ID <= 3").withColumn("VEH_COLOR_ID", F.lit("ZINC"))
+    store = tempfile.mkdtemp(prefix="crashlens-upsert-") + "/units"
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    before = rows(history.upsert_unit_versions(units, store))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the new version counts")
+
+    with monkeypatch.context() as m:
+        m.setattr(history.fs, "replace_text", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            history.upsert_unit_versions(recolored, store)
+    assert rows(history.upsert_unit_versions(units, store)) == before
+    whole = history.latest_unit_records(units.unionByName(recolored).distinct())
+    assert rows(history.upsert_unit_versions(recolored, store)) == rows(whole)
