@@ -9,9 +9,11 @@ so does the cheapest way to find them.
   many as it takes for partners to meet in one.  The lists are scanned.
 
 The boundary is where enumerating subsets starts to cost more than scanning
-lists.  Sets with too many elements of their own are set aside before.  Sets that share a list entry, directly or over others, form a cluster.
-The sets of a cluster are then compared exactly, in chunks, so that a cluster
-of many thousand near copies is the work of many tasks, and links are never
+lists.  Sets with too many elements of their own are set aside before.
+
+Sets that share a list entry, directly or over others, form a cluster.  The
+sets of a cluster are then compared exactly, in chunks, so that a cluster of
+many thousand near copies is the work of many tasks, and links are never
 written out as pairs.
 """
 
