@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.lexicon import Lexicon, build
+from crashlens.llm.staging import staged
 from crashlens.llm.words import slices, text_column
 
 #: How byte-level BPE cuts a text into words before merging.
@@ -174,7 +175,13 @@ class Encoder:
 
 
 def frequent_words(texts: DataFrame, most: int) -> list[str]:
-    """The ``most`` words that occur most often in all texts, ties by code point."""
+    """The words that occur most often in all texts, ``most`` at the utmost.
+
+    A word's level is its count on a logarithmic scale.  Words come level by
+    level, as long as a whole level fits in, so the driver receives the sizes
+    of the levels and then no more than the chosen words.  Words that occur
+    once, and those of more than ``LONG`` bytes, are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 16 << 20):
@@ -183,8 +190,16 @@ def frequent_words(texts: DataFrame, most: int) -> list[str]:
                 found.update(SPLIT.findall(text or ""))
             yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = texts.mapInArrow(count, "word string, n long").filter(F.octet_length("word") <= LONG)
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
+    counts = staged(counts.select("word", F.floor(16 * F.log2("n")).alias("level")), "lexicon")
+    total, lowest = 0, None
+    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row.level
+    return [row.word for row in counts.filter(F.col("level") >= lowest).collect()] if lowest is not None else []
 
 
 def encode_texts(
