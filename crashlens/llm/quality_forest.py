@@ -140,8 +140,8 @@ def judge_quality(
     ``anomaly`` (the forest's score, 0 to 1) and ``kept``.
 
     ``labels`` has the ids of some documents with ``quality`` 1 (good) or 0.
-    The forest is grown from at most ``sample`` good documents, those with the
-    smallest hashes of their ids; all labelled rows calibrate its limit.
+    The forest is grown from about ``sample`` good documents, those whose hash
+    is in the first part of its range; all labelled rows calibrate its limit.
     Without good documents the base rules decide alone.  Null counts as an
     empty text, which fails for its length.
     """
@@ -151,7 +151,9 @@ def judge_quality(
     quality = labels.filter("quality is not null").groupBy(id_column).agg(F.min("quality").alias("_quality"))
     labelled = staged(statistics.filter("not base_failed").join(quality, id_column), "quality")
 
-    good = labelled.filter("_quality = 1").orderBy(F.xxhash64(id_column), *COUNTS).limit(sample).select(*COUNTS).toPandas()
+    good = labelled.filter("_quality = 1").select(id_column, *COUNTS).distinct()
+    place = F.shiftrightunsigned(F.xxhash64(id_column, *COUNTS), 11) / F.lit(2.0**53)
+    good = good.filter(place * good.count() <= sample).toPandas().sort_values([id_column, *COUNTS])
     if not len(good):
         return statistics.withColumns({"anomaly": F.lit(0.0), "kept": ~F.col("base_failed")})
     forest = Forest(_features({c: good[c].to_numpy() for c in COUNTS}))
