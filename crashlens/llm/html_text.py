@@ -5,7 +5,8 @@ comments) are left out first.  For every other DOM node, the characters per
 tag are adjusted by how many of them are link text.  Content sits where many
 dense nodes stand together: the node with the largest sum of its children's
 densities is the centre.  The least density on the way from it up to the body
-is the threshold for further content elsewhere.
+is the threshold for further content elsewhere.  Where a page does not mark
+its article, blocks that hold nothing but links are taken for menus.
 """
 
 from __future__ import annotations
@@ -46,10 +47,13 @@ CLOSES = {
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|sponsor(?:ed|s)?|promos?|promotions?|sidebars?|side|aside|"
     r"menus?|nav|navbar|navigation|breadcrumbs?|footers?|topbar|masthead|cookies?|consent|gdpr|notices?|alerts?|popups?|modal|overlay|"
-    r"newsletter|subscribe|subscription|signup|login|search|comments?|disqus|respond|replies|reply|share|sharing|social|related|"
+    r"newsletter|subscribe|subscription|signup|login|search|comments?|commentlist|disqus|respond|replies|reply|share|sharing|social|related|"
     r"recommended|widgets?|pagination|pager|toolbar|complementary|contentinfo|hidden|skip|legal)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say what else a page has, such as has-sidebar on its content.
+STATES = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+", re.IGNORECASE)
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -125,14 +129,14 @@ class Page(HTMLParser):
         return node if node and node.parent else None
 
     def _aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+        if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true" or UNSEEN.search(attrs.get("style") or ""):
             return True
         if tag == "header":  # an article's own header holds its title
             return not (self._open("article") or self._open("main"))
         if tag in ("article", "main"):
             return bool(re.search("comment", f"{attrs.get('class')} {attrs.get('id')}", re.IGNORECASE))
         names = " ".join(attrs.get(k) or "" for k in ("id", "class", "role"))
-        return bool(names.strip()) and bool(ASIDE.search(CAMEL.sub("-", names)))
+        return bool(names.strip()) and bool(ASIDE.search(CAMEL.sub("-", STATES.sub("", names))))
 
 
 def _nodes(root: Node) -> list[Node]:
@@ -192,7 +196,8 @@ def main_text(html: str | None) -> str:
         elif part.tag == "br":
             blocks[-1].append(" ")
         else:
-            inside = inside or id(part) in chosen
+            menu = not marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
+            inside = (inside or id(part) in chosen) and not menu
             edge = [(None, False)] if part.tag in BLOCKS else []
             stack += [*edge, *((p, inside) for p in reversed(part.parts)), *edge]
     lines = (" ".join("".join(block).split()) for block in blocks)

@@ -116,6 +116,14 @@ def test_token_ids_and_counts_equal_the_library(docs, texts):
         assert r.n_tokens == len(library.encode(texts[r.doc_id], add_special_tokens=False))
 
 
+def test_lexicon_takes_whole_levels_of_frequent_words(spark):
+    text = " ".join(["ab"] * 40 + ["cd"] * 20 + ["ef"] * 2 + ["gh"] * 2 + ["ij"] + ["k" * 80] * 50)
+    rows = spark.createDataFrame([(text,), (text,), (None,)], "text string")
+    assert sorted(bpe_codec.frequent_words(rows, 3)) == [" ab", " cd"]
+    assert sorted(bpe_codec.frequent_words(rows, 100)) == [" ab", " cd", " ef", " gh", " ij", "ab"]
+    assert bpe_codec.frequent_words(rows, 0) == []
+
+
 def test_special_tokens_and_odd_characters():
     from tokenizers import Tokenizer
 
@@ -205,6 +213,8 @@ def test_quality_rules_and_forest(spark, docs, texts):
     ("<body><nav><a href=/>Home</a></nav><article><h1>T&eacute;</h1><p>One<br>two &amp; three<p>Four</article><footer>f</footer>", "Té\nOne two & three\nFour"),
     ('<div class="sidebar">s s s</div><div id="main"><p>A longer text with words.</p><ul><li>x<li>y</ul></div><div class="comments"><p>Nice!</p></div>',
      "A longer text with words.\nx\ny"),
+    ('<div id="page" class="has-sidebar"><p>Words of the page.</p><div class="sidebar"><p>Other words.</p></div></div>', "Words of the page."),
+    ('<table><tr><td><a href=/>Home</a><br><a href=/n>News</a></td><td><p>Words of the page.</p><p style="display: none">x</p></td></tr></table>', "Words of the page."),
     ('<article><p>a</p><script>var t="</p>";</script><form><input>send</form><p>b</p></article>', "a\nb"),
 ])
 def test_main_text(html, text):
