@@ -78,19 +78,19 @@ def load_crash_tables(spark: SparkSession, csv_paths: dict[str, str], store_dir:
     return out
 
 
-def store_units_by_month(units: DataFrame, store_dir: str, salt_buckets: int = 16) -> DataFrame:
+def store_units_by_month(units: DataFrame, store_dir: str) -> DataFrame:
     """Store distinct unit rows partitioned by crash month ('YYYY-MM', or
     '__none__' without a crash time).
 
     Only the months present in ``units`` are replaced (dynamic partition
     overwrite), so re-running for a few months leaves the others intact.
-    Rows are spread over ``salt_buckets`` writers per month so that a busy
-    month is not written by a single task.  Returns rows per stored month.
+    Spark deals the months to writers by size: small ones share a task, and a
+    busy month is split among as many as it needs.  Returns rows per stored
+    month.
     """
     month = F.coalesce(month_text("CRASH_TS"), F.lit("__none__"))
     staged = distinct_rows(units).withColumn("crash_month", month)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in units.columns]), F.lit(salt_buckets))
-    (staged.repartition("crash_month", salt)
+    (staged.hint("rebalance", "crash_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crash_month").parquet(store_dir))
     stored = units.sparkSession.read.parquet(store_dir)

@@ -31,13 +31,19 @@ def matches(spark: SparkSession, pattern: str) -> bool:
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
-    """Put a small text file in place of the previous one in a single rename,
-    so readers find the old or the new text.  HDFS does this atomically; other
-    file systems remove the old file right before."""
+    """Put a small text file in place of the previous one
+    (see :func:`replace_file`)."""
     staged = f"{path}-{uuid.uuid4().hex}"
     write_text(spark, staged, text)
-    fs, source = _fs_and_path(spark, staged)
-    _, target = _fs_and_path(spark, path)
+    replace_file(spark, staged, path)
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename the file ``src`` over ``dst`` in a single step, so readers find
+    the old or the new file.  HDFS does this atomically; other file systems
+    remove the old file right before."""
+    fs, source = _fs_and_path(spark, src)
+    _, target = _fs_and_path(spark, dst)
     sc = spark.sparkContext
     options = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = sc._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE

@@ -94,6 +94,23 @@ def test_publish_replaces_and_marks_complete(spark):
     assert sorted((r["k"], r["v"]) for r in back) == [("B", "2"), ("C,D", None)]
 
 
+def test_one_file_answer_is_there_while_it_is_replaced(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="crashlens-pub-") + "/Answer"
+    old, new = (spark.createDataFrame([(k,)], "k string") for k in "AB")
+    sinks.publish(spark, lambda p: sinks.write_table_answer(old, p), out)
+    answer = lambda: [r.k for r in spark.read.option("header", True).csv(out).collect()]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step, found in (("replace_file", "A"), ("replace_text", "B")):
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks.fs, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                sinks.publish(spark, lambda p: sinks.write_table_answer(new, p), out)
+        assert answer() == [found] and sinks.is_complete(spark, out)
+
+
 def test_json_answer_omits_null_fields(spark):
     out = tempfile.mkdtemp(prefix="crashlens-json-") + "/A"
     df = spark.createDataFrame([(None, 3), ("É", 1)], "VEH_MAKE_ID string, COUNT bigint")
