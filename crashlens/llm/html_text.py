@@ -4,9 +4,12 @@ Parts that a page marks as something else (menus, footers, forms, adverts,
 comments) are left out first.  For every other DOM node, the characters per
 tag are adjusted by how many of them are link text.  Content sits where many
 dense nodes stand together: the node with the largest sum of its children's
-densities is the centre.  The least density on the way from it up to the body
-is the threshold for further content elsewhere.  Where a page does not mark
-its article, blocks that hold nothing but links are taken for menus.
+densities is the centre, marked as an article or not; between nodes that come
+close to each other, the mark decides.  The least density on the way from the
+centre up to the body is the threshold for further content elsewhere.  Outside
+of marked articles, blocks that hold nothing but links are taken for menus, and
+an article beside the centre whose heading links to another page is a teaser
+unless it is as dense as the threshold.
 """
 
 from __future__ import annotations
@@ -53,6 +56,10 @@ ASIDE = re.compile(
 )
 #: Names that say what else a page has, such as has-sidebar on its content.
 STATES = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+", re.IGNORECASE)
+MARKED = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Nodes with this share of the largest sum of densities come close to it.
+CLOSE = 0.9
 UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -60,10 +67,11 @@ CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Node:
     """An element with its text pieces and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
+        self.marked = tag in MARKED or (parent is not None and parent.marked)
 
 
 class Page(HTMLParser):
@@ -164,7 +172,31 @@ def _measure(nodes: list[Node]) -> None:
         node.density = node.chars / max(node.tags, 1) * math.log(max(ratio, 1)) / base
         # Text of its own counts as a child without tags would.
         own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
-        node.total = own + sum(p.density for p in node.parts if isinstance(p, Node))
+        node.total = own + sum(p.density for p in node.parts if isinstance(p, Node)) if node.tags else node.density
+
+
+def _centre(nodes: list[Node]) -> Node:
+    """The node with the largest sum, or the innermost marked one that comes close to it."""
+    top = max(nodes, key=lambda n: n.total)
+    return next((n for n in reversed(nodes) if n.marked and n.total >= CLOSE * top.total), top)
+
+
+def _links_away(article: Node) -> bool:
+    """Whether a heading of the article is nothing but a link."""
+    stack = [(article, False)]
+    while stack:
+        node, linked = stack.pop()
+        linked = linked or node.tag == "a"
+        if node.tag in HEADINGS and node.chars and (linked or node.link_chars == node.chars):
+            return True
+        stack += [(p, linked) for p in node.parts if isinstance(p, Node)]
+    return False
+
+
+def _beside(node: Node, threshold: float) -> set[int]:
+    """Which parts of a node around the centre are content too."""
+    blocks = (p for p in node.parts if isinstance(p, Node) and p.tag in BLOCKS)
+    return {id(p) for p in blocks if p.density >= threshold and p.chars > 2 * p.link_chars}
 
 
 def main_text(html: str | None) -> str:
@@ -172,22 +204,22 @@ def main_text(html: str | None) -> str:
     root = Page(html or "").root
     nodes = _nodes(root)
     _measure(nodes)
-    marked = [n for n in nodes if n.tag in ("article", "main") and n.chars]
-    centre = max(marked or nodes, key=lambda n: n.total)
+    centre = _centre(nodes)
     path, node = [], centre
     while node:
         path.append(node)
         node = node.parent
     threshold = min(n.density for n in path)
-    chosen = {id(centre)}
-    for node in marked or path[1:]:  # what stands beside the centre and is as dense as the way to it
-        for part in [node] if marked else node.parts:
-            if isinstance(part, Node) and part.tag in BLOCKS and part.density >= threshold and part.chars > 2 * part.link_chars:
-                chosen.add(id(part))
+    around = {id(n) for n in path[1:]}
+    chosen = {id(centre)} | {id(n) for n in path if n.tag in MARKED}
+    for node in path[1:]:
+        chosen |= _beside(node, threshold)
+    chosen -= {id(n) for n in path[1:] if n.tag not in MARKED}
+    several = sum(n.tag == "article" for n in nodes) > 1  # a page's only article is no teaser
     blocks: list[list[str]] = [[]]
-    stack: list[tuple[Node | str | None, bool]] = [(root, False)]
+    stack: list[tuple[Node | str | None, bool, bool]] = [(root, False, False)]
     while stack:
-        part, inside = stack.pop()
+        part, inside, central = stack.pop()
         if part is None:
             blocks.append([])
         elif isinstance(part, str):
@@ -196,10 +228,15 @@ def main_text(html: str | None) -> str:
         elif part.tag == "br":
             blocks[-1].append(" ")
         else:
-            menu = not marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
-            inside = (inside or id(part) in chosen) and not menu
-            edge = [(None, False)] if part.tag in BLOCKS else []
-            stack += [*edge, *((p, inside) for p in reversed(part.parts)), *edge]
+            central = central or part is centre
+            other = False
+            if id(part) not in around and part.tag in BLOCKS:
+                other = not part.marked and part.link_tags > 1 and part.link_chars == part.chars
+                if part.tag == "article" and several and not central:
+                    other = part.density < threshold and _links_away(part)
+            inside = (inside or id(part) in chosen) and not other
+            edge = [(None, False, False)] if part.tag in BLOCKS else []
+            stack += [*edge, *((p, inside, central) for p in reversed(part.parts)), *edge]
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 

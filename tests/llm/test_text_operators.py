@@ -219,3 +219,14 @@ def test_quality_rules_and_forest(spark, docs, texts):
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
+
+
+PROSE = "Words that tell the story, one after the other. " * 8
+TEASER = "<article><h3><a href=/other>Another story of the day</a></h3><p>What it is about.</p></article>"
+
+
+@pytest.mark.parametrize("page", ["<body>{}</body>", "<main>{}</main>"])
+def test_text_outside_of_the_articles_that_tease_others(page):
+    story = f"<div><h2>A title</h2>{f'<p>{PROSE}</p>' * 6}</div>"
+    found = html_text.main_text(page.format(f"{story}<div>{TEASER * 5}</div>"))
+    assert found.split("\n") == ["A title", *[PROSE.strip()] * 6]
