@@ -5,11 +5,12 @@ comments) are left out first.  For every other DOM node, the characters per
 tag are adjusted by how many of them are link text.  Content sits where many
 dense nodes stand together: the node with the largest sum of its children's
 densities is the centre, marked as an article or not; between nodes that come
-close to each other, the mark decides.  The least density on the way from the
-centre up to the body is the threshold for further content elsewhere.  Outside
-of marked articles, blocks that hold nothing but links are taken for menus, and
-an article beside the centre whose heading links to another page is a teaser
-unless it is as dense as the threshold.
+close to each other, the mark decides.  What stands beside the centre is
+content too, such as titles and sections of short paragraphs, unless it is
+mostly links.  Outside of marked articles, blocks that hold nothing but links
+are taken for menus, and an article beside the centre whose heading links to
+another page is a teaser, unless it is as dense as the least dense node on the
+way from the centre up to the body.
 """
 
 from __future__ import annotations
@@ -176,9 +177,10 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def _centre(nodes: list[Node]) -> Node:
-    """The node with the largest sum, or the innermost marked one that comes close to it."""
-    top = max(nodes, key=lambda n: n.total)
-    return next((n for n in reversed(nodes) if n.marked and n.total >= CLOSE * top.total), top)
+    """The innermost node that comes close to the largest sum, a marked one if there is any."""
+    top = max(n.total for n in nodes)
+    near = [n for n in reversed(nodes) if n.total >= CLOSE * top]
+    return next((n for n in near if n.marked), near[0])
 
 
 def _links_away(article: Node) -> bool:
@@ -193,10 +195,20 @@ def _links_away(article: Node) -> bool:
     return False
 
 
-def _beside(node: Node, threshold: float) -> set[int]:
-    """Which parts of a node around the centre are content too."""
-    blocks = (p for p in node.parts if isinstance(p, Node) and p.tag in BLOCKS)
-    return {id(p) for p in blocks if p.density >= threshold and p.chars > 2 * p.link_chars}
+def _beside(node: Node) -> list[bool]:
+    """Which parts of a node around the centre are content too: blocks, and runs
+    of text between blocks, that are not mostly links."""
+    runs: list[list[Node | str]] = [[]]
+    for part in node.parts:
+        if isinstance(part, Node) and part.tag in BLOCKS:
+            runs += [[part], []]
+        else:
+            runs[-1].append(part)
+    kept: list[bool] = []
+    for run in runs:
+        chars = sum(p.chars if isinstance(p, Node) else len("".join(p.split())) for p in run)
+        kept += [chars > 2 * sum(p.link_chars for p in run if isinstance(p, Node))] * len(run)
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -204,39 +216,33 @@ def main_text(html: str | None) -> str:
     root = Page(html or "").root
     nodes = _nodes(root)
     _measure(nodes)
-    centre = _centre(nodes)
-    path, node = [], centre
-    while node:
-        path.append(node)
-        node = node.parent
-    threshold = min(n.density for n in path)
-    around = {id(n) for n in path[1:]}
-    chosen = {id(centre)} | {id(n) for n in path if n.tag in MARKED}
-    for node in path[1:]:
-        chosen |= _beside(node, threshold)
-    chosen -= {id(n) for n in path[1:] if n.tag not in MARKED}
+    node = centre = _centre(nodes)
+    threshold, around = centre.density, set()
+    while node := node.parent:
+        threshold = min(threshold, node.density)
+        around.add(id(node))
     several = sum(n.tag == "article" for n in nodes) > 1  # a page's only article is no teaser
     blocks: list[list[str]] = [[]]
     stack: list[tuple[Node | str | None, bool, bool]] = [(root, False, False)]
     while stack:
-        part, inside, central = stack.pop()
+        part, kept, central = stack.pop()
         if part is None:
             blocks.append([])
         elif isinstance(part, str):
-            if inside:
+            if kept:
                 blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
         else:
             central = central or part is centre
-            other = False
-            if id(part) not in around and part.tag in BLOCKS:
-                other = not part.marked and part.link_tags > 1 and part.link_chars == part.chars
-                if part.tag == "article" and several and not central:
-                    other = part.density < threshold and _links_away(part)
-            inside = (inside or id(part) in chosen) and not other
+            if id(part) in around:
+                inner = [True] * len(part.parts) if part.marked else _beside(part)
+            else:
+                menu = not part.marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
+                teaser = part.tag == "article" and several and not central and part.density < threshold and _links_away(part)
+                inner = [(kept or part is centre) and not menu and not teaser] * len(part.parts)
             edge = [(None, False, False)] if part.tag in BLOCKS else []
-            stack += [*edge, *((p, inside, central) for p in reversed(part.parts)), *edge]
+            stack += [*edge, *((p, k, central) for p, k in zip(reversed(part.parts), reversed(inner))), *edge]
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 

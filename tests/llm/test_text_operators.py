@@ -230,3 +230,13 @@ def test_text_outside_of_the_articles_that_tease_others(page):
     story = f"<div><h2>A title</h2>{f'<p>{PROSE}</p>' * 6}</div>"
     found = html_text.main_text(page.format(f"{story}<div>{TEASER * 5}</div>"))
     assert found.split("\n") == ["A title", *[PROSE.strip()] * 6]
+
+
+def test_title_and_uneven_sections_stay():
+    short = "A short paragraph with <a href=/more>a link</a> in it."
+    long = f"<section>{f'<p>{PROSE}</p>' * 10}</section>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+    found = html_text.main_text(f"{menu}<h1>A title</h1>Words in no element.{long}<section>{f'<p>{short}</p>' * 10}</section>{menu}")
+    assert found.split("\n") == [
+        "A title", "Words in no element.", *[PROSE.strip()] * 10, *["A short paragraph with a link in it."] * 10,
+    ]
