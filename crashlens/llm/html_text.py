@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-Parts that a page marks as something else (menus, footers, forms, adverts,
-comments) are left out first.  For every other DOM node, the characters per
+Parts that a page marks as something else (menus, footers, adverts, comments)
+are left out first.  A form, or an element that only its name marks so, stays if
+it is around the page's text.  For every other DOM node, the characters per
 tag are adjusted by how many of them are link text.  Content sits where many
 dense nodes stand together: the node with the largest sum of its children's
 densities is the centre, marked as an article or not; between nodes that come
@@ -29,7 +30,7 @@ from crashlens.llm.words import slices, text_column
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never content.
 DROPPED = frozenset(
-    "head title script style noscript template iframe object svg math canvas nav footer aside form "
+    "head title script style noscript template iframe object svg math canvas nav footer aside "
     "button select option textarea label dialog menu audio video map".split()
 )
 BLOCKS = frozenset(
@@ -47,20 +48,25 @@ CLOSES = {
     "th": (frozenset(["td", "th", "p"]), frozenset(["table", "tr"])),
     "option": (frozenset(["option"]), frozenset(["select"])),
 }
-#: Words in the id, class or role of an element that is not content.
+#: Words in the id, class or role of an element that is probably not content.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|sponsor(?:ed|s)?|promos?|promotions?|sidebars?|side|aside|"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisements?|advertising|banners?|sponsor(?:ed|s)?|promos?|promotions?|sidebars?|side|aside|"
     r"menus?|nav|navbar|navigation|breadcrumbs?|footers?|topbar|masthead|cookies?|consent|gdpr|notices?|alerts?|popups?|modal|overlay|"
     r"newsletter|subscribe|subscription|signup|login|search|comments?|commentlist|disqus|respond|replies|reply|share|sharing|social|related|"
-    r"recommended|widgets?|pagination|pager|toolbar|complementary|contentinfo|hidden|skip|legal)(?:$|[\s_-])",
+    r"recommended|widgets?|pagination|pager|toolbar|complementary|contentinfo|hidden|skip|legal)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them for what readers write, which is often longer than the text that it is about.
+READERS = re.compile("comment|disqus|respond|repl", re.IGNORECASE)
+FAR_MORE = 10
 #: Names that say what else a page has, such as has-sidebar on its content.
 STATES = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+", re.IGNORECASE)
 MARKED = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Nodes with this share of the largest sum of densities come close to it.
 CLOSE = 0.9
+#: With this part of the largest element's text, another one is of its kind.
+FAIR = 0.25
 UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -68,10 +74,10 @@ CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Node:
     """An element with its text pieces and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "marked", "doubt", "own", "plain", "holds", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, doubt: int = 0):
+        self.tag, self.parent, self.parts, self.doubt = tag, parent, [], doubt
         self.marked = tag in MARKED or (parent is not None and parent.marked)
 
 
@@ -106,7 +112,7 @@ class Page(HTMLParser):
             self.skipped = [tag]
             self.node.parts.append(Node("hr", self.node))  # what stands around it stays apart
         else:
-            child = Node(tag, self.node)
+            child = Node(tag, self.node, self._doubt(tag, dict(attrs)))
             self.node.parts.append(child)
             self.node = child
 
@@ -142,10 +148,18 @@ class Page(HTMLParser):
             return True
         if tag == "header":  # an article's own header holds its title
             return not (self._open("article") or self._open("main"))
-        if tag in ("article", "main"):
-            return bool(re.search("comment", f"{attrs.get('class')} {attrs.get('id')}", re.IGNORECASE))
+        return False
+
+    def _doubt(self, tag: str, attrs: dict[str, str | None]) -> int:
+        """How many times the text of the rest of the page an element must have
+        to count as content in spite of its tag or name; 0 if these say nothing."""
         names = " ".join(attrs.get(k) or "" for k in ("id", "class", "role"))
-        return bool(names.strip()) and bool(ASIDE.search(CAMEL.sub("-", STATES.sub("", names))))
+        if tag in MARKED:
+            return FAR_MORE if re.search("comment", names, re.IGNORECASE) else 0
+        found = ASIDE.findall(CAMEL.sub("-", STATES.sub("", names))) if names.strip() else []
+        if any(READERS.match(name) for name in found):
+            return FAR_MORE
+        return int(tag == "form" or bool(found))
 
 
 def _nodes(root: Node) -> list[Node]:
@@ -156,6 +170,46 @@ def _nodes(root: Node) -> list[Node]:
     return out
 
 
+def _settle(root: Node) -> None:
+    """Takes doubtful elements out, but for those around the text of the page.
+
+    An element of blocks or lines with more text than the page has outside of
+    such elements is in no doubt; of several, this goes for those with a fair
+    part of what the largest has.  It takes far more text beside a page's only
+    article, which may be short.  An element with less that holds an article
+    stays in doubt until densities are known.  What these elements hold is
+    settled in the same way.
+    """
+    nodes = _nodes(root)
+    if not any(node.doubt for node in nodes):
+        return
+    for node in reversed(nodes):
+        children = [p for p in node.parts if isinstance(p, Node)]
+        node.own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        node.plain = 0 if node.tag == "a" else node.own + sum(c.plain for c in children)
+        node.holds = any(c.holds or (c.tag in MARKED and c.plain and not c.doubt) for c in children)
+    article = sum(n.tag in MARKED and not n.parent.marked and not n.doubt and n.plain > 0 for n in nodes[1:]) == 1
+    outside, level = 0, [root]
+    while level:
+        doubtful = []
+        while level:
+            node = level.pop()
+            outside += node.own
+            for part in node.parts:
+                if isinstance(part, Node) and part.tag != "a":
+                    (doubtful if part.doubt else level).append(part)
+        fair = FAIR * max((node.plain for node in doubtful), default=0)
+        for node in doubtful:
+            least = outside * (FAR_MORE if article and not node.marked else node.doubt)
+            lines = any(isinstance(p, Node) and (p.tag in BLOCKS or p.tag == "br") for p in node.parts)
+            if lines and node.plain > least and node.plain >= fair:
+                node.doubt = 0
+            elif not node.holds:
+                node.tag, node.parts = "hr", []  # what stands around it stays apart
+                continue
+            level.append(node)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fills in the densities, and for each node the sum of its children's."""
     for node in reversed(nodes):
@@ -214,6 +268,7 @@ def _beside(node: Node) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The content blocks of a page in page order, one a line."""
     root = Page(html or "").root
+    _settle(root)
     nodes = _nodes(root)
     _measure(nodes)
     node = centre = _centre(nodes)
@@ -238,9 +293,11 @@ def main_text(html: str | None) -> str:
             if id(part) in around:
                 inner = [True] * len(part.parts) if part.marked else _beside(part)
             else:
-                menu = not part.marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
-                teaser = part.tag == "article" and several and not central and part.density < threshold and _links_away(part)
-                inner = [(kept or part is centre) and not menu and not teaser] * len(part.parts)
+                other = not part.marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
+                if not central and part.density < threshold:
+                    teaser = part.tag == "article" and several and part.chars < FAIR * centre.chars and _links_away(part)
+                    other = other or teaser or part.doubt > 0
+                inner = [(kept or part is centre) and not other] * len(part.parts)
             edge = [(None, False, False)] if part.tag in BLOCKS else []
             stack += [*edge, *((p, k, central) for p, k in zip(reversed(part.parts), reversed(inner))), *edge]
     lines = (" ".join("".join(block).split()) for block in blocks)

@@ -232,6 +232,21 @@ def test_text_outside_of_the_articles_that_tease_others(page):
     assert found.split("\n") == ["A title", *[PROSE.strip()] * 6]
 
 
+@pytest.mark.parametrize("page", ["{}", "<article>{}</article>", "<main>{}</main>"])
+@pytest.mark.parametrize("wrapper", [
+    "div class=content-sidebar-wrap", "div class=page-with-sidebar", "div id=layout-sidebar-right", "div class='post category-legal'", "form",
+])
+def test_wrappers_named_for_something_else_keep_their_text(wrapper, page):
+    text = page.format(f"<h1>A title</h1>{f'<p>{PROSE}</p>' * 4}")
+    found = html_text.main_text(f"<{wrapper}>{text}<div class=sidebar><p>Other words.</p></div></{wrapper.split()[0]}>")
+    assert found.split("\n") == ["A title", *[PROSE.strip()] * 4]
+
+
+def test_advert_longer_than_a_short_article_goes():
+    page = "<div class=ad><p>More words than the article has.</p></div><article><p>A short one.</p></article>"
+    assert html_text.main_text(page) == "A short one."
+
+
 def test_title_and_uneven_sections_stay():
     short = "A short paragraph with <a href=/more>a link</a> in it."
     long = f"<section>{f'<p>{PROSE}</p>' * 10}</section>"
