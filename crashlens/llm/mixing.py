@@ -97,16 +97,15 @@ def _targets(documents: DataFrame, source: str, size: str, weights: tuple[float,
 
 
 def mixed_documents(documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
-    """The mix itself: one row for each time that a document is taken.  The
-    document at which a source's budget ends is cut after the last word that
-    fits in."""
-    text = F.col(f"`{text_column}`")
-    planned = mix_sources(documents.withColumn("_size", word_count(text)), size_column="_size", **options)
-    copies = planned.filter("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("_size")))))
-    words = F.least(F.col("_size"), F.col("taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), 0), 1, words), "")
-    cut = copies.withColumn(text_column, F.when(words < F.col("_size"), start).otherwise(text))
-    return cut.select(*(F.col(f"`{c}`") for c in documents.columns))
+    """The mix itself: one row for each time that a document is taken.
+
+    Documents are never cut.  The one at which a source's budget ends is taken
+    once more if that brings the source nearer to its target.
+    """
+    planned = mix_sources(documents.withColumn("_size", word_count(F.col(f"`{text_column}`"))), size_column="_size", **options)
+    times = F.floor(F.col("taken") / F.col("_size") + 0.5).cast("int")
+    copies = planned.filter("taken > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
+    return copies.select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

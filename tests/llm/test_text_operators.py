@@ -161,11 +161,14 @@ def test_source_targets_and_cuts(docs, texts):
     expected |= {s: weight[s] * level for s in free}
     assert target == pytest.approx(expected)
     assert all(abs(taken[s] - target[s]) <= 1 for s in names)
-    mix = Counter()
+    mix, largest = Counter(), Counter()
+    for r in rows:
+        largest[r.source] = max(largest[r.source], r.size)
     for r in mixing.mixed_documents(docs).collect():
-        assert texts[r.doc_id].startswith(r.text)
+        assert r.text == texts[r.doc_id]
         mix[r.source] += len(WORD.findall(r.text))
-    assert mix == taken
+    assert mix == sum((Counter({r.source: (2 * r.taken + r.size) // (2 * r.size) * r.size}) for r in rows if r.size), Counter())
+    assert all(abs(mix[s] - target[s]) <= largest[s] / 2 + 1 for s in names)
 
 
 def test_languages_of_held_out_texts(spark):
