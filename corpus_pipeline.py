@@ -26,8 +26,12 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a known language; those without a letter, or of which no
-    language has a fair share, go."""
-    found = identify_languages(docs, fit_language_model(docs))
+    language has a fair share, go.  Where no document has a language label to
+    learn from, all with a letter stay."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return known.select(*docs.columns)
 

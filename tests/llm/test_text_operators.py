@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from crashlens.llm import bpe_codec, exact_dedup, html_text, jaccard_join, language_id, license_scan, mixing, quality_forest
 from crashlens.llm import substring_dedup, token_counts
 
@@ -185,6 +186,12 @@ def test_languages_of_held_out_texts(spark):
     assert [(found[k].lang_pred, found[k].score) for k in (21, 22)] == [("und", 0.0)] * 2
 
 
+def test_corpus_without_language_labels_keeps_its_texts(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 ?!", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [1, 2]
+
+
 def test_license_phrases_and_changed_notices(spark):
     rows = [
         (1, "x Apache License, and\nthe apache-license"), (2, None), (3, "mit licenses; CC BY-SA"),
