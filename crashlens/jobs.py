@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import model
-from crashlens.plans import approx, breakdowns, crashes, history, quality, readings, report, standard, storage
+from crashlens.plans import approx, breakdowns, codebook, crashes, history, holders, places, quality, readings, report, risk
+from crashlens.plans import standard, storage
 from crashlens.session import new_run_dir
 from crashlens.sources.tables import load_tables, read_table
 
@@ -363,3 +364,49 @@ def repeat_vin_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     (units,) = _t(spark, tables_dir, "units")
     return exposure.repeat_vin_crashes(units)
+
+
+# Licence holders across crashes.
+
+def shared_driver_crash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holders.shared_driver_crash_groups(read_table(spark, tables_dir, "person_details"))
+
+
+def driver_history_at_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (charges,) = _t(spark, tables_dir, "charges")
+    return holders.driver_history_at_crash(
+        read_table(spark, tables_dir, "person_details"), read_table(spark, tables_dir, "units"), charges)
+
+
+def charge_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (charges,) = _t(spark, tables_dir, "charges")
+    return holders.charge_repeat_offenders(
+        charges, read_table(spark, tables_dir, "persons"), read_table(spark, tables_dir, "person_details"))
+
+
+# Places and circumstances.
+
+def crash_place_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _t(spark, tables_dir, "persons")
+    return places.crash_place_rollup(
+        read_table(spark, tables_dir, "units"), persons, read_table(spark, tables_dir, "crash_sites"))
+
+
+def county_crash_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.county_crash_shifts(read_table(spark, tables_dir, "units"), read_table(spark, tables_dir, "crash_sites"))
+
+
+def crash_factor_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.crash_factor_combinations(*(read_table(spark, tables_dir, name) for name in ("units", "persons", "crash_sites")))
+
+
+def delta_v_death_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.delta_v_death_curve(read_table(spark, tables_dir, "persons"), read_table(spark, tables_dir, "person_details"))
+
+
+# One spelling for every code.
+
+def standardise_crash_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the extracts with standard codes and return the replacements."""
+    loaded = load_tables(spark, tables_dir, codebook.CODED_TABLES)
+    return codebook.standardise_crash_codes(spark, loaded, new_run_dir(spark, "standardise_crash_codes"))

@@ -1,6 +1,6 @@
 """Table schemas and code lists.
 
-The six extracts are described by their declared column types.  Readers bind
+The six extracts and two further tables are described by their declared column types.  Readers bind
 columns by header name and cast to these types; analyses rely only on the
 columns listed here.  Code lists are the exact, case-sensitive labels the
 standard analyses match on.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
+PERSON_KEY = [*UNIT_KEY, "PRSN_NBR"]
 
 _S = T.StringType()
 _I = T.IntegerType()
@@ -65,8 +66,37 @@ SCHEMAS: dict[str, T.StructType] = {
     "restrictions": RESTRICTIONS,
 }
 
-# The four extracts the standard report reads.
-REPORT_TABLES = ["persons", "units", "charges", "damages"]
+PERSON_DETAILS = _struct([
+    ("CRASH_ID", _L), ("UNIT_NBR", _I), ("PRSN_NBR", _I), ("LIC_HOLDER_ID", _L),
+    ("PRSN_OCCPNT_POS_ID", _S), ("PRSN_EJCT_ID", _S), ("PRSN_EXTRIC_FL", _S),
+    ("SEAT_DELTA_V", T.DoubleType()),
+])
+
+CRASH_SITES = _struct([
+    ("CRASH_ID", _L), ("CNTY_NM", _S), ("CITY_NM", _S), ("ROAD_TYPE_ID", _S),
+    ("CRASH_SPEED_LIMIT", _I),
+])
+
+# Tables that add to the six extracts: persons' details and where crashes happened.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "person_details": PERSON_DETAILS,
+    "crash_sites": CRASH_SITES,
+}
+
+# The four extracts the standard report reads, and the columns it uses.
+REPORT_COLUMNS = {
+    "persons": [
+        "CRASH_ID", "UNIT_NBR", "PRSN_TYPE_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_AIRBAG_ID",
+        "PRSN_ALC_RSLT_ID", "DEATH_CNT", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP",
+    ],
+    "units": [
+        "CRASH_ID", "UNIT_NBR", "UNIT_DESC_ID", "VEH_HNR_FL", "VEH_COLOR_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID",
+        "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "TOT_INJRY_CNT", "DEATH_CNT",
+    ],
+    "charges": ["CRASH_ID", "UNIT_NBR", "CHARGE"],
+    "damages": ["CRASH_ID", "DAMAGED_PROPERTY"],
+}
+REPORT_TABLES = list(REPORT_COLUMNS)
 
 # Tables whose rows belong to a unit (and so carry UNIT_NBR).
 UNIT_LEVEL_TABLES = ["persons", "units", "charges", "endorsements", "restrictions"]

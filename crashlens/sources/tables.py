@@ -31,8 +31,9 @@ def require_columns(df: DataFrame, table: str, columns: Iterable[str], path: str
         raise ValueError(f"table {table}{where} lacks required column(s): {', '.join(missing)}")
 
 
-def conform(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Bind the declared columns of ``table`` by name and cast them.
+def conform(df: DataFrame, table: str, path: str | None = None, needed: Iterable[str] | None = None) -> DataFrame:
+    """Bind the declared columns of ``table`` by name and cast them.  All must
+    be there, or only those in ``needed`` where that is given.
 
     Declared columns come first, in declared order; any extra columns of the
     input follow unchanged, so that whole-row de-duplication still tells apart
@@ -40,19 +41,19 @@ def conform(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     do not parse as the declared type become NULL (``try_cast``) instead of
     failing the job.
     """
-    schema = model.SCHEMAS[table]
-    require_columns(df, table, schema.fieldNames(), path)
+    schema = (model.SCHEMAS | model.FURTHER_SCHEMAS)[table]
+    require_columns(df, table, schema.fieldNames() if needed is None else needed, path)
+    fields = [f for f in schema.fields if f.name in df.columns]
     cols = []
-    for field in schema.fields:
+    for field in fields:
         current = df.schema[field.name].dataType
         c = F.col(field.name)
         if current != field.dataType:
             c = c.try_cast(field.dataType).alias(field.name)
         cols.append(c)
-    declared = set(schema.fieldNames())
+    declared = [f.name for f in fields]
     extra = [c for c in df.columns if c not in declared]
-    if not extra and all(df.schema[f.name].dataType == f.dataType for f in schema.fields) \
-            and df.columns == schema.fieldNames():
+    if not extra and all(df.schema[f.name].dataType == f.dataType for f in fields) and df.columns == declared:
         return df
     cols.extend(F.col(f"`{c}`") for c in extra)
     return df.select(*cols)

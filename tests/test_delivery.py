@@ -3,8 +3,11 @@ storing jobs from the command line, on small files made up for the test."""
 
 from pathlib import Path
 
+import pytest
+
 from crashlens import model
 from crashlens.__main__ import main
+from crashlens.plans import codebook, delivery, report, storage
 from crashlens.plans.models import person_features
 from crashlens.sources import fs
 from crashlens.sources.csv import read_csv_inferred, read_csv_typed
@@ -19,6 +22,26 @@ def test_paths_globs_and_reader_options(spark, tmp_path):
     assert {(r.CRASH_ID, r.DAMAGED_PROPERTY) for r in rows} == {(1, "FENCE"), (2, "SIGN\nAND POST")}
 
 
+def test_a_senders_own_format(spark, tmp_path):
+    (tmp_path / "charges_1.txt").write_text(
+        'CHARGE|CRASH_ID|UNIT_NBR|PRSN_NBR|CITATION_NBR|RPT_TS\n'
+        '" two\nlines; \\ ""quoted"" "|1|1|\\N|"A|1"|2024-01-02T03:04:05.000006\n'
+        '""|2|1|1|\\N|\\N\n', "latin-1")
+    (tmp_path / "charges_2.txt").write_text('CHARGE|CRASH_ID|UNIT_NBR|PRSN_NBR|CITATION_NBR|RPT_TS\n"é"|3|1|1|"\\N"|\\N\n', "latin-1")
+    (tmp_path / "other.txt").write_text("not a table")
+    found = delivery.load_delivered_charges(
+        spark, tmp_path / "charges_*.txt", separator="|", null_marker="\\N", encoding="ISO-8859-1", multi_line=True)
+    assert found.schema == model.CHARGES
+    rows = sorted(tuple(r) for r in found.collect())
+    assert [r[:5] for r in rows] == [(1, 1, None, ' two\nlines; \\ "quoted" ', "A|1"), (2, 1, 1, "", None), (3, 1, 1, "é", None)]
+    assert rows[0][5].microsecond == 6 and rows[1][5] is None
+    (tmp_path / "charges_3.txt").write_text("CRASH_ID|CHARGE|UNIT_NBR|PRSN_NBR|CITATION_NBR|RPT_TS\n1|A|1|1|B|\n")
+    with pytest.raises(Exception, match="header"):  # its columns stand in another order
+        delivery.load_delivered_charges(spark, tmp_path / "charges_*.txt", separator="|").collect()
+    with pytest.raises(FileNotFoundError, match=r"nothing_\*\.txt"):
+        delivery.load_delivered_charges(spark, tmp_path / "nothing_*.txt")
+
+
 def test_a_large_file_is_split(spark, tmp_path):
     (tmp_path / "d.csv").write_text("A,B\n" + "1,some text\n" * 20_000)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -61,3 +84,54 @@ def test_report_runs_from_the_command_line(spark, sf0001, tmp_path):
         table.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / f"in/{name}.csv"))
     main(["full_report", str(tmp_path / "in"), "--out", str(tmp_path / "out"), "--format", "csv"])
     assert {f"Analysis_{k}" for k in range(1, 11)} <= {p.name for p in (tmp_path / "out").iterdir()}
+
+
+def report_files(spark, tables_dir: str, folder, split=lambda name, df: df) -> list[str]:
+    """CSV files with only the columns that the report uses, as command-line arguments."""
+    for name, columns in model.REPORT_COLUMNS.items():
+        rows = split(name, spark.read.parquet(f"{tables_dir}/{name}.parquet")).select(*columns)
+        rows.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(folder / name))
+    return [f"{name}={folder / name}" for name in model.REPORT_COLUMNS]
+
+
+def test_deliveries_keep_the_report_current(spark, sf0001, tmp_path):
+    early = report_files(spark, sf0001, tmp_path / "early", lambda name, df: df.where("CRASH_ID % 3 = 0"))
+    every = report_files(spark, sf0001, tmp_path / "every")
+    store = str(tmp_path / "store")
+    main(["take_delivery", *early, "--out", store])
+    first = delivery.current_state(spark, store)
+    old = report.read_back(spark, f"{store}/reports/{first['report']}").collect()
+
+    paths = dict(x.split("=") for x in every)
+    changes = {(r.analysis, r.label): r for r in delivery.take_delivery(spark, paths, store).collect()}
+    whole = report.full_report(spark, paths, str(tmp_path / "whole")).collect()
+    assert {(r.analysis, r.label): r.value for r in whole} == {k: r.new_value for k, r in changes.items() if r.change != "removed"}
+    assert {(r.analysis, r.label): r.value for r in old} == {k: r.old_value for k, r in changes.items() if r.change != "added"}
+    for row in changes.values():
+        assert row.change in ("added", "removed") or (row.change == "same") == (row.old_value == row.new_value)
+    assert report.read_back(spark, f"{store}/reports/{first['report']}").collect() == old  # still there for its readers
+
+    assert {r.change for r in delivery.take_delivery(spark, paths, store).collect()} == {"same"}
+    state = delivery.current_state(spark, store)
+    assert delivery.delivered_table(spark, store, state["deliveries"][2:], "persons").count() == 0
+
+
+def test_inputs_are_named_one_by_one():
+    from crashlens.__main__ import csv_paths
+
+    assert csv_paths(["a=/x/*.csv", "b=/y"], ["a", "b"]) == {"a": "/x/*.csv", "b": "/y"}
+    assert csv_paths(["/in/"], ["a"]) == {"a": "/in/a.csv"}
+    for wrong in (["a=/x"], ["a=/x", "b=/y", "c=/z"], ["a=/x", "b"]):
+        with pytest.raises(ValueError, match="a, b"):
+            csv_paths(wrong, ["a", "b"])
+
+
+def test_codes_get_one_spelling(spark, tmp_path):
+    rows = [(1, "TX", "a"), (2, "TX", "a"), (3, "tx ", "a"), (4, "t\u00a0x", "a"), (1, "tx", "a"), (5, None, None), (6, "Straße", "b"),
+            (7, "STRASSE", "b"), (8, "OK", "B")]
+    units = spark.createDataFrame(rows, "CRASH_ID long, STATE_ID string, NAME string")
+    found = codebook.standardise_crash_codes(spark, {"units": units}, str(tmp_path))
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [("Straße", "STRASSE", 1), ("tx", "TX", 1), ("tx ", "TX", 1), ("t\u00a0x", "TX", 1)]
+    stored = spark.read.parquet(f"{storage.current_version(spark, str(tmp_path))}/units")
+    assert stored.count() == 8 and {r.STATE_ID for r in stored.collect()} == {"TX", None, "STRASSE", "OK"}
+    assert codebook.standardise_crash_codes(spark, {"units": stored}, str(tmp_path)).collect() == []

@@ -4,7 +4,7 @@ their reference SQL, on sf0.01 and on the odd tables (nulls, repeats)."""
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import breakdowns, crashes, exposure, history, quality, readings
+from crashlens.plans import breakdowns, codebook, crashes, exposure, history, holders, places, quality, readings
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -49,6 +49,10 @@ CASES = [
     (jobs.plate_licence_state_mismatch, exposure.PLATE_LICENCE_STATE_MISMATCH_SQL),
     (jobs.vehicle_age_fatality_rates, exposure.VEHICLE_AGE_FATALITY_RATES_SQL),
     (jobs.repeat_vin_crashes, exposure.REPEAT_VIN_CRASHES_SQL),
+    (jobs.driver_history_at_crash, holders.DRIVER_HISTORY_AT_CRASH_SQL),
+    (jobs.charge_repeat_offenders, holders.CHARGE_REPEAT_OFFENDERS_SQL),
+    (jobs.crash_place_rollup, places.CRASH_PLACE_ROLLUP_SQL),
+    (jobs.standardise_crash_codes, codebook.STANDARDISE_CRASH_CODES_SQL),
 ]
 
 
