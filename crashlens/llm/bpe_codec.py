@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.lexicon import Lexicon, build
-from crashlens.llm.staging import staged
 from crashlens.llm.words import slices, text_column
+from crashlens.operators.staging import staged
 
 #: How byte-level BPE cuts a text into words before merging.
 SPLIT = regex.compile(
@@ -203,10 +203,12 @@ def frequent_words(texts: DataFrame, most: int) -> list[str]:
 
 
 def encode_texts(
-    documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column_name: str = "text", lexicon_words: int = 30_000
+    documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column_name: str = "text", lexicon_words: int = 30_000,
+    decode: bool = True,
 ) -> DataFrame:
     """One row per document: its id, ``ids`` (little-endian 32-bit integers),
-    ``n_tokens`` and ``decoded``, the text that the ids give back.
+    ``n_tokens`` and ``decoded``, the text that the ids give back; without
+    ``decode``, that is null.
 
     Null counts as an empty text, which has no ids.  Special tokens written
     out in a text become their ids, and none are added.  Repeated rows are
@@ -231,7 +233,7 @@ def encode_texts(
             ids = encoder.encode([t or "" for t in text_column(batch, "text").to_pylist()])
             yield pa.record_batch([
                 batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                pa.array(map(encoder.decode, ids), pa.string()),
+                pa.array(map(encoder.decode, ids), pa.string()) if decode else pa.nulls(len(ids), pa.string()),
             ], ["id", "ids", "n_tokens", "decoded"])
 
     kind = docs.schema["id"].dataType.simpleString()

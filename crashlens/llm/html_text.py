@@ -9,7 +9,7 @@ densities is the centre, marked as an article or not; between nodes that come
 close to each other, the mark decides.  What stands beside the centre is
 content too, such as titles and sections of short paragraphs, unless it is
 mostly links.  Outside of marked articles, blocks that hold nothing but links
-are taken for menus, and an article beside the centre whose heading links to
+are taken for menus, unless they stand under a heading or between paragraphs, and an article beside the centre whose heading links to
 another page is a teaser, unless it is as dense as the least dense node on the
 way from the centre up to the body.
 """
@@ -56,8 +56,13 @@ ASIDE = re.compile(
     r"recommended|widgets?|pagination|pager|toolbar|complementary|contentinfo|hidden|skip|legal)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: What else the id of such an element may hold.  Other ids are often made from a heading, such as related-work.
+PLACES = re.compile(r"[\W\d_]|main|left|right|top|bottom|box|wrap(?:per)?|container|content|area|block|section|list|inner|outer|form|bar", re.IGNORECASE)
 #: Those of them for what readers write, which is often longer than the text that it is about.
 READERS = re.compile("comment|disqus|respond|repl", re.IGNORECASE)
+#: How sure it is that an element is not content: by its tag or name, or as readers' comments.
+DOUBTED, READERS_OWN = 1, 2
+#: Beside a page's only article, a doubted element must have so many times the text of the rest to stay.
 FAR_MORE = 10
 #: Names that say what else a page has, such as has-sidebar on its content.
 STATES = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+", re.IGNORECASE)
@@ -74,7 +79,7 @@ CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Node:
     """An element with its text pieces and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "marked", "doubt", "own", "plain", "holds", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "marked", "doubt", "own", "plain", "holds", "titled", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, doubt: int = 0):
         self.tag, self.parent, self.parts, self.doubt = tag, parent, [], doubt
@@ -151,15 +156,19 @@ class Page(HTMLParser):
         return False
 
     def _doubt(self, tag: str, attrs: dict[str, str | None]) -> int:
-        """How many times the text of the rest of the page an element must have
-        to count as content in spite of its tag or name; 0 if these say nothing."""
-        names = " ".join(attrs.get(k) or "" for k in ("id", "class", "role"))
+        """Whether the tag or a name says that the element is not content."""
+        if tag in HEADINGS:
+            return 0
+        own = CAMEL.sub("-", attrs.get("id") or "")
+        if PLACES.sub("", ASIDE.sub("", ASIDE.sub("", own))):
+            own = ""
+        names = " ".join([own, attrs.get("class") or "", attrs.get("role") or ""])
         if tag in MARKED:
-            return FAR_MORE if re.search("comment", names, re.IGNORECASE) else 0
+            return READERS_OWN if re.search("comment", names, re.IGNORECASE) else 0
         found = ASIDE.findall(CAMEL.sub("-", STATES.sub("", names))) if names.strip() else []
         if any(READERS.match(name) for name in found):
-            return FAR_MORE
-        return int(tag == "form" or bool(found))
+            return READERS_OWN
+        return DOUBTED if tag == "form" or found else 0
 
 
 def _nodes(root: Node) -> list[Node]:
@@ -177,8 +186,10 @@ def _settle(root: Node) -> None:
     such elements is in no doubt; of several, this goes for those with a fair
     part of what the largest has.  It takes far more text beside a page's only
     article, which may be short.  An element with less that holds an article
-    stays in doubt until densities are known.  What these elements hold is
-    settled in the same way.
+    stays in doubt until densities are known.  Readers' comments go however long
+    they are; an element named for them is the page's text only if the page's
+    heading or an article is in it.  What these elements hold is settled in the
+    same way.
     """
     nodes = _nodes(root)
     if not any(node.doubt for node in nodes):
@@ -188,6 +199,7 @@ def _settle(root: Node) -> None:
         node.own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
         node.plain = 0 if node.tag == "a" else node.own + sum(c.plain for c in children)
         node.holds = any(c.holds or (c.tag in MARKED and c.plain and not c.doubt) for c in children)
+        node.titled = any(c.titled or c.tag == "h1" for c in children)
     article = sum(n.tag in MARKED and not n.parent.marked and not n.doubt and n.plain > 0 for n in nodes[1:]) == 1
     outside, level = 0, [root]
     while level:
@@ -200,9 +212,13 @@ def _settle(root: Node) -> None:
                     (doubtful if part.doubt else level).append(part)
         fair = FAIR * max((node.plain for node in doubtful), default=0)
         for node in doubtful:
-            least = outside * (FAR_MORE if article and not node.marked else node.doubt)
+            least = outside * (FAR_MORE if article and not node.marked else 1)
             lines = any(isinstance(p, Node) and (p.tag in BLOCKS or p.tag == "br") for p in node.parts)
-            if lines and node.plain > least and node.plain >= fair:
+            if node.doubt == READERS_OWN:
+                around = node.titled and not node.marked
+            else:
+                around = lines and node.plain > least and node.plain >= fair
+            if around:
                 node.doubt = 0
             elif not node.holds:
                 node.tag, node.parts = "hr", []  # what stands around it stays apart
@@ -265,6 +281,25 @@ def _beside(node: Node) -> list[bool]:
     return kept
 
 
+def _within_text(links: Node) -> bool:
+    """Whether links belong to the text around them, as a list of references
+    does: they stand under a heading of a section, or between paragraphs."""
+    around, last = [False, False], None
+    after = False
+    for part in links.parent.parts:
+        if part is links:
+            if isinstance(last, Node) and last.tag in HEADINGS - {"h1"} and last.chars > last.link_chars:
+                return True
+            after = True
+        elif isinstance(part, str):
+            around[after] = around[after] or bool(part.strip())
+            last = part if part.strip() else last
+        else:
+            around[after] = around[after] or (part.tag not in HEADINGS and part.chars > 2 * part.link_chars)
+            last = part
+    return all(around)
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in page order, one a line."""
     root = Page(html or "").root
@@ -293,7 +328,7 @@ def main_text(html: str | None) -> str:
             if id(part) in around:
                 inner = [True] * len(part.parts) if part.marked else _beside(part)
             else:
-                other = not part.marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars
+                other = not part.marked and part.tag in BLOCKS and part.link_tags > 1 and part.link_chars == part.chars and not _within_text(part)
                 if not central and part.density < threshold:
                     teaser = part.tag == "article" and several and part.chars < FAIR * centre.chars and _links_away(part)
                     other = other or teaser or part.doubt > 0

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlens.llm.staging import staged
 from crashlens.llm.words import Words, mix, slices, text_column
+from crashlens.operators.staging import staged
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -31,6 +31,9 @@ TABLE = 1 << 16
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 60
 #: Words of a training sequence, and how many follow each other in one language.
 SEQUENCE, SPAN = 60, 15
+#: Longer texts are labelled in pieces of this many words, which all advance at once.
+#: Each piece also sees so many words on both sides; farther ones hardly change a label.
+PIECE, MARGIN = 512, 32
 
 
 class WordFeatures:
@@ -159,11 +162,24 @@ class LanguageModel:
                 x += rate * g / np.sqrt(past)
         return cls(labels, weights.astype(np.float32), moves)
 
+    def probabilities(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each word's probability of every label, for texts that lie one after the other."""
+        pieces = -(-counts // PIECE)
+        text = np.repeat(np.arange(len(counts)), pieces)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin, end = number * PIECE, np.minimum((number + 1) * PIECE, counts[text])
+        low, high = np.maximum(begin - MARGIN, 0), np.minimum(end + MARGIN, counts[text])
+        lengths = high - low
+        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(low, lengths)
+        own = (place >= np.repeat(begin, lengths)) & (place < np.repeat(end, lengths))
+        rows = place + np.repeat((np.cumsum(counts) - counts)[text], lengths)
+        return marginals(scores[rows], self.moves, lengths)[0][own]
+
     def label(self, text: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each text's language, the share of its words expected to be in it,
         and the number of words whose likeliest label differs from it."""
         words = Words(text, lower=True)
-        found, _ = marginals(WordFeatures(words).scores(self.weights).astype(np.float64), self.moves, words.counts)
+        found = self.probabilities(WordFeatures(words).scores(self.weights).astype(np.float64), words.counts)
         sums = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(found, 0)])
         expected = np.diff(sums[words.first], axis=0) / np.maximum(words.counts, 1)[:, None]
         best = expected.argmax(1)
@@ -214,7 +230,7 @@ def identify_languages(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column_name):
+        for batch in slices(batches, text_column_name, 1 << 20):  # features take about 100 times the text's memory
             names, score, other = shared.value.label(text_column(batch, text_column_name))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(other.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score", "n_other_words"])

@@ -6,6 +6,8 @@ whole corpus, rarest first.  A block that misses few of a template's words
 must hold one of its rarest (prefix filter), is no longer than the template's
 length allows (length filter), and must have enough of the template's words
 near that rare one (positional filter).  Only such places are counted in full.
+Notices of related licenses share most of their words, so of blocks that overlap,
+the one with the most words of its template counts.
 Exact phrases are found by their rarest word in the same way.
 """
 
@@ -27,14 +29,28 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Sentences by which the licenses are usually granted, long enough that a changed word leaves no doubt.
+#: Notices by which common licenses are granted, without signs.  Variants of a license have notices of their own.
+_GNU = (
+    "this {0} is free software you can redistribute it and or modify it under the terms of the gnu {1} public license "
+    "as published by the free software foundation either version {2} of the license or at your option any later version"
+)
+_CC = "this work is licensed under a creative commons attribution {0} international license"
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance": "apache",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    _GNU.format("program", "general", "3"): "gpl",
+    _GNU.format("library", "lesser general", "2 1"): "lgpl",
+    _GNU.format("program", "affero general", "3"): "agpl",
+    _CC.format("4 0"): "cc-by",
+    _CC.format("sharealike 4 0"): "cc-by-sa",
+    _CC.format("noderivatives 4 0"): "cc-by-nd",
+    _CC.format("noncommercial 4 0"): "cc-by-nc",
+    _CC.format("noncommercial sharealike 4 0"): "cc-by-nc-sa",
+    _CC.format("noncommercial noderivatives 4 0"): "cc-by-nc-nd",
 }
 #: What lies between words: ASCII other than digits and small letters.
 APART = np.ones(256, bool)
@@ -52,7 +68,7 @@ class Scanner:
         self.by_hash = np.argsort(hashes)
         self.hashes = hashes[self.by_hash]
         self.phrases = [([number[w] for w in text.split()], label) for text, label in phrases.items()]
-        self.templates = [(sorted({number[w] for w in text.split()}), label) for text, label in templates.items()]
+        self.templates = [(sorted({number[w] for w in text.split()}), len(text.split()), label) for text, label in templates.items()]
 
     def numbers(self, words: Words) -> np.ndarray:
         """The vocabulary number of each word, -1 for others."""
@@ -71,18 +87,18 @@ class Scanner:
                 begin = begin[numbers[begin + k] == number]
             yield label, begin[row[begin] == row[begin + len(phrase) - 1]]
 
-    def template_blocks(self, words: Words, numbers: np.ndarray, containment: float) -> Iterator[tuple[str, int, int, float]]:
-        """Label, first word, length and containment of every matching block;
-        of blocks around the same rare word the fullest, and then the first."""
-        row = words.documents()
-        for template, label in self.templates:
+    def template_blocks(self, words: Words, numbers: np.ndarray, containment: float) -> list[tuple[str, int, int, float]]:
+        """Label, first word, length and containment of the matching blocks.
+
+        Of blocks that overlap, the one that holds the most words of its
+        template stays, then the one with the larger share, then the first.
+        """
+        row, found = words.documents(), []
+        for template, length, label in self.templates:
             least = int(np.ceil(containment * len(template)))
-            longest = int(len(template) / containment)
+            longest = int(length / containment)
             prefix = template[: len(template) - least + 1]
-            done = -1
             for at in np.flatnonzero(np.isin(numbers, prefix)).tolist():
-                if at < done:
-                    continue
                 text = row[at]
                 low, high = max(words.first[text], at - longest + 1), min(words.first[text + 1], at + longest)
                 near = numbers[low:high]
@@ -95,8 +111,13 @@ class Scanner:
                 best = int(held.argmax())
                 if held[best] >= least:
                     size = min(longest, len(near) - best)
-                    yield label, int(low + best), size, float(held[best] / len(template))
-                    done = low + best + size
+                    found.append((-int(held[best]), -held[best] / len(template), int(low + best), size, label))
+        taken, blocks = np.zeros(len(numbers), bool), []
+        for _, share, begin, size, label in sorted(set(found)):
+            if not taken[begin : begin + size].any():
+                taken[begin : begin + size] = True
+                blocks.append((label, begin, size, float(-share)))
+        return sorted(blocks, key=lambda block: block[1])
 
 
 def _hashes(words: list[str]) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Text operators against plain Python versions on small invented texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -192,6 +195,35 @@ def test_corpus_without_language_labels_keeps_its_texts(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [1, 2]
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    rnd = random.Random(12)
+    syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["schl", "ung", "eit", "ber"]}
+    text = lambda lang: " ".join("".join(rnd.choices(syllables[lang], k=3)) for _ in range(80))
+    names = ["score", "kept", "target", "_suspect", "meta.url", "lang_pred", "keep_id", "other_columns", "_size"]
+    rows = [(k, text(lang := ("xx", "yy")[k % 2]), lang, f"s{k % 3}") for k in range(60)]
+    rows += [(100, rows[3][1].upper(), "yy", "s0"), (101, rows[4][1] + " kato", "xx", "s1"), (102, None, None, None), (103, "12 ?!", None, "s1")]
+    rows = [(*row, *(f"{name} of {row[0]}" for name in names)) for row in rows]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{name}` string" for name in names)
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    by_id = {row[0]: row for row in rows}
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.staged(stage(spark, docs, str(tmp_path)), "test")
+        assert docs.columns == ["doc_id", "text", "lang", "source", *names]
+        found = docs.collect()
+        assert all(tuple(row) == by_id[row.doc_id] for row in found)
+        kept.append({row.doc_id for row in found})
+    every = set(range(60))
+    assert kept[:3] == [every | {100, 101}, every - {3} | {100, 101}, every - {3} | {100}]
+    assert kept[3] <= kept[2]
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in tokens} == kept[3] and all(len(row.ids) == 4 * row.n_tokens > 0 for row in tokens)
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).collect() == []
+
+
 def test_license_phrases_and_changed_notices(spark):
     rows = [
         (1, "x Apache License, and\nthe apache-license"), (2, None), (3, "mit licenses; CC BY-SA"),
@@ -204,6 +236,56 @@ def test_license_phrases_and_changed_notices(spark):
     assert [b.label for b in found[4].blocks] == ["mit"] and not found[4].phrases
 
 
+GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+       "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+CREATIVE = "This work is licensed under a Creative Commons Attribution{} International License."
+
+
+@pytest.mark.parametrize(("notice", "label"), [
+    (GNU.format("program", "General", "2"), "gpl"), (GNU.format("library", "Lesser General", "2.1"), "lgpl"),
+    (GNU.format("program", "Affero General", "3"), "agpl"), (CREATIVE.format(" 4.0"), "cc-by"), (CREATIVE.format("-ShareAlike 3.0"), "cc-by-sa"),
+    (CREATIVE.format("-NonCommercial 4.0"), "cc-by-nc"), (CREATIVE.format("-NoDerivatives 4.0"), "cc-by-nd"),
+    (CREATIVE.format("-NonCommercial-ShareAlike 4.0"), "cc-by-nc-sa"), (CREATIVE.format("-NonCommercial-NoDerivatives 4.0"), "cc-by-nc-nd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+     "the above copyright notice and this permission notice appear in all copies.", "isc"),
+])
+def test_variants_of_a_license_are_told_apart(notice, label):
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_scan.TEMPLATES, {})
+    words = license_scan.Words(pa.array([f"some words before {notice} and some after", "none"]), lower=True, apart=license_scan.APART)
+    assert [block[0] for block in scanner.template_blocks(words, scanner.numbers(words), 0.8)] == [label]
+
+
+def test_license_blocks_equal_trying_every_block():
+    rnd = random.Random(9)
+    template = "one two three four five six seven eight nine ten"
+    scanner = license_scan.Scanner({}, {template: "x"}, {w: k for k, w in enumerate(template.split())})
+    for _ in range(400):
+        text = rnd.choices([*template.split(), "other", "more"], k=rnd.randint(1, 40))
+        words = license_scan.Words(pa.array([" ".join(text)]), lower=True, apart=license_scan.APART)
+        blocks = scanner.template_blocks(words, scanner.numbers(words), 0.8)
+        most = max(len({*text[k : k + 12]} & {*template.split()}) for k in range(len(text)))
+        assert max((b[3] for b in blocks), default=0) == (most / 10 if most >= 8 else 0)
+
+
+def test_label_probabilities_equal_trying_every_sequence():
+    rng = np.random.default_rng(10)
+    scores, moves = rng.normal(size=(5, 3)), rng.normal(size=(3, 3))
+    expected = np.zeros((5, 3))
+    for labels in itertools.product(range(3), repeat=5):
+        weight = np.exp(sum(scores[k, l] for k, l in enumerate(labels)) + sum(moves[a, b] for a, b in itertools.pairwise(labels)))
+        expected[range(5), labels] += weight
+    found, _ = language_id.marginals(scores, moves, np.array([5]))
+    assert np.allclose(found, expected / expected.sum(1, keepdims=True))
+
+
+def test_long_texts_are_labelled_in_pieces():
+    rng = np.random.default_rng(11)
+    counts = np.array([3, 0, 5000, 512, 1])
+    scores, moves = rng.normal(size=(counts.sum(), 4)), rng.normal(size=(4, 4))
+    found = language_id.LanguageModel(list("abcd"), None, moves).probabilities(scores, counts)
+    assert np.abs(found - language_id.marginals(scores, moves, counts)[0]).max() < 1e-3
+
+
 def test_quality_rules_and_forest(spark, docs, texts):
     rnd = random.Random(8)
     text = lambda: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(2, 8))) for _ in range(120))
@@ -252,6 +334,26 @@ def test_wrappers_named_for_something_else_keep_their_text(wrapper, page):
     assert found.split("\n") == ["A title", *[PROSE.strip()] * 4]
 
 
+@pytest.mark.parametrize("page", ["{}", "<article>{}</article>", "<div id=page>{}</div>"])
+def test_headings_and_sections_keep_their_ids(page):
+    sections = [("h2 id=related-work", "h2"), ("h2 id=search-algorithms", "h2"), ("section id=legal-basis", "section")]
+    body = "".join(f"<p>{PROSE}</p><{opened}><p>Part {k}</p></{tag}>" for k, (opened, tag) in enumerate(sections))
+    found = html_text.main_text(page.format(f"<h1>A title</h1>{body}<p>{PROSE}</p>"))
+    assert found.split("\n") == ["A title", PROSE.strip(), "Part 0", PROSE.strip(), "Part 1", PROSE.strip(), "Part 2", PROSE.strip()]
+
+
+def test_references_stay_and_menus_go():
+    links = "<ul><li><a href=/a>A paper on words</a><li><a href=/b>Another paper</a></ul>"
+    page = f"{links}<h1>A title</h1>{f'<p>{PROSE}</p>' * 3}<h2>References</h2>{links}<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
+    assert html_text.main_text(page).split("\n") == ["A title", *[PROSE.strip()] * 3, "References", "A paper on words", "Another paper"]
+
+
+@pytest.mark.parametrize("page", ["<div>{}</div>{}", "<article>{}</article>{}", "<article>{}{}</article>", "<div class=comments-open><div>{}</div>{}</div>"])
+def test_comments_go_however_long_they_are(page):
+    comments = f"<section class=comments>{f'<div class=comment><p>{PROSE}</p></div>' * 12}</section>"
+    assert html_text.main_text(page.format(f"<h1>A title</h1><p>{PROSE}</p>", comments)) == f"A title\n{PROSE.strip()}"
+
+
 def test_advert_longer_than_a_short_article_goes():
     page = "<div class=ad><p>More words than the article has.</p></div><article><p>A short one.</p></article>"
     assert html_text.main_text(page) == "A short one."
