@@ -4,22 +4,21 @@ Two words are near if one inserted, deleted or replaced character turns one
 into the other.  Near words are found with pivotal bigrams:
 
 1. The bigrams of each word are ordered by how many words hold them, rare ones
-   first.  A word's prefix is its three rarest bigrams.
-2. Dynamic programming chooses two bigrams of the prefix that don't overlap and
-   that the fewest words hold: the pivots.  One changed character can touch
-   only one of them.
+   first.  A word's prefix is its five rarest bigrams.
+2. Dynamic programming chooses two bigrams of the prefix that don't overlap:
+   the pivots.  A change behind the first pivot leaves the word as it is up to
+   there; any other change leaves it as it is from the second pivot on.  Those
+   two are chosen of which the fewest words should share these parts.
 3. So of two near words, the one whose prefix ends earlier in the order has a
-   pivot in the prefix of the other, moved by no more than the difference of
-   their lengths.  Pivots are looked up in prefixes by bigram, position and
-   length, and every word found is compared in full.
+   pivot in the prefix of the other, at the same distance from the start or the
+   end of the word, and with nothing changed in between.  Pivots are looked up
+   in prefixes by this part, and every word found is compared in full.
 
 A word's form is the most frequent near word, if it is much more frequent.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from crashlens.operators.staging import staged
 #: ASCII and Latin-1 letters: 90 once lower-cased, so at most 8,100 bigrams.
 LETTERS = "[A-Za-zÀ-ÿ]+"
 
-_KEYS = "word string, n long, last int, {name} array<struct<gram:string,position:int,length:int>>"
+PREFIX = 5
 
 
 def count_words(documents: DataFrame, text_column: str = "text", least_length: int = 7, least_count: int = 2) -> DataFrame:
@@ -45,34 +44,26 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, in both directions: ``word``, ``n``, ``near``
     and ``near_n``.  ``words`` has distinct words of four letters or more."""
     gram = F.expr("explode(array_distinct(transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))))")
+    total = words.count()
     held = dict(words.select(gram.alias("gram")).groupBy("gram").count().collect())
     order = {gram: rank for rank, gram in enumerate(sorted(held, key=lambda g: (held[g], g)))}
 
     def keys(batches):
         for batch in batches:
-            words, last, prefixes, pivots = batch.column(0).to_pylist(), [], [], []
-            for word in words:
-                prefix = _prefix(word, order)
-                last.append(order[prefix[-1][0]])
-                prefixes.append([(gram, at, len(word)) for gram, at in prefix])
-                pivots.append([(gram, at, len(word)) for gram, at in _pivots(prefix, held)])
-            yield pa.record_batch([
-                batch.column(0), batch.column(1), pa.array(last, pa.int32()),
-                _structs(prefixes), _structs(pivots),
-            ], ["word", "n", "last", "prefix", "pivots"])
-
-    schema = _KEYS.format(name="prefix") + ", pivots array<struct<gram:string,position:int,length:int>>"
+            found = [_keys(word, total, held, order) for word in batch.column(0).to_pylist()]
+            last, prefix, pivots = (list(x) for x in zip(*found)) if found else ([], [], [])
+            kind = pa.list_(pa.string())
+            columns = [batch.column(0), batch.column(1), pa.array(last, pa.int32()), pa.array(prefix, kind), pa.array(pivots, kind)]
+            yield pa.record_batch(columns, ["word", "n", "last", "prefix", "pivots"])
+
+    schema = "word string, n long, last int, prefix array<string>, pivots array<string>"
     keyed = staged(words.select("word", "n").mapInArrow(keys, schema), "spelling_groups")
-    prefixes = keyed.select("word", "n", "last", F.inline("prefix"))
-    # A near word is as long, with the pivot in place, or one letter longer or
-    # shorter, with the pivot in place or moved along.
-    moved = F.expr(
-        "inline(flatten(transform(pivots, p -> transform(array((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)),"
-        " m -> struct(p.gram as gram, p.position + m.col2 as position, p.length + m.col1 as length)))))"
+    prefixes = keyed.select("word", "n", "last", F.explode("prefix").alias("part"))
+    pivots = keyed.select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.explode("pivots").alias("part")
     )
-    pivots = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), moved)
-    found = pivots.join(prefixes, ["gram", "position", "length"]).filter(
-        "last >= near_last and word <> near and levenshtein(word, near, 1) = 1"
+    found = pivots.join(prefixes, "part").filter(
+        "last >= near_last and abs(length(word) - length(near)) <= 1 and word <> near and levenshtein(word, near, 1) = 1"
     )
     both = F.explode(F.array(
         F.struct("word", "n", "near", "near_n"),
@@ -81,30 +72,27 @@ def near_words(words: DataFrame) -> DataFrame:
     return found.select(both.alias("pair")).select("pair.*").distinct()
 
 
-def _structs(rows: list) -> pa.Array:
-    kind = pa.struct([("gram", pa.string()), ("position", pa.int32()), ("length", pa.int32())])
-    return pa.array([[dict(zip(("gram", "position", "length"), x)) for x in row] for row in rows], pa.list_(kind))
-
-
-def _prefix(word: str, order: dict[str, int]) -> list[tuple[str, int]]:
-    """The three rarest bigrams with their places, and all that repeat the third."""
-    grams = sorted((order[word[at : at + 2]], at) for at in range(len(word) - 1))
-    return [(word[at : at + 2], at) for rank, at in grams if rank <= grams[2][0]]
-
-
-def _pivots(prefix: list[tuple[str, int]], held: Counter) -> list[tuple[str, int]]:
-    """Two bigrams without a common letter that the fewest words hold."""
-    by_place = sorted(prefix, key=lambda x: x[1])
-    one = two = None  # the cheapest choice of one and of two among those that end before
-    ready = 0
-    for gram, at in by_place:
-        while ready < len(by_place) and by_place[ready][1] + 2 <= at:
-            cost = held[by_place[ready][0]]
-            one = min(filter(None, (one, (cost, [by_place[ready]]))))
+def _keys(word: str, words: int, held: dict[str, int], order: dict[str, int]) -> tuple[int, list[str], list[str]]:
+    """Where the word's prefix ends in the order of bigrams; the parts of the
+    word up to and from each bigram of the prefix; and those of its pivots."""
+    grams = [word[at : at + 2] for at in range(len(word) - 1)]
+    last = sorted(order[gram] for gram in grams)[:PREFIX][-1]
+    prefix = [at for at, gram in enumerate(grams) if order[gram] <= last]  # with all that repeat the last
+
+    # About how many words begin or end like this one, were bigrams independent.
+    begin = [held[gram] / words for gram in grams]
+    end = begin.copy()
+    for at in range(2, len(grams)):
+        begin[at] *= begin[at - 2]
+        end[-1 - at] *= end[1 - at]
+    first, best, ready = (2.0, 0), (4.0, 0, 0), 0
+    for at in prefix:
+        while prefix[ready] + 2 <= at:
+            first = min(first, (begin[prefix[ready]], prefix[ready]))
             ready += 1
-        if one:
-            two = min(filter(None, (two, (one[0] + held[gram], [*one[1], (gram, at)]))))
-    return two[1]
+        best = min(best, (first[0] + end[at] if ready else 4.0, first[1], at))
+    parts = [part for at in prefix for part in ("<" + word[: at + 2], word[at:] + ">")]
+    return last, parts, ["<" + word[: best[1] + 2], word[best[2] :] + ">"]
 
 
 def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:
