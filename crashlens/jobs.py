@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import model
-from crashlens.plans import approx, breakdowns, codebook, crashes, history, holders, places, quality, readings, report, risk
-from crashlens.plans import standard, storage
+from crashlens.plans import approx, breakdowns, codebook, crashes, history, holders, places, projection, quality, readings
+from crashlens.plans import release, report, risk, standard, storage
 from crashlens.session import new_run_dir
 from crashlens.sources.tables import load_tables, read_table
 
@@ -410,3 +410,20 @@ def standardise_crash_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the extracts with standard codes and return the replacements."""
     loaded = load_tables(spark, tables_dir, codebook.CODED_TABLES)
     return codebook.standardise_crash_codes(spark, loaded, new_run_dir(spark, "standardise_crash_codes"))
+
+
+# Records for others, and what is still to come.
+
+def release_deidentified_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and check a release of person records, and return it."""
+    (persons,) = _t(spark, tables_dir, "persons")
+    return release.release_deidentified_persons(spark, persons, new_run_dir(spark, "release_deidentified_persons"))
+
+
+def unit_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every unit's record as a JSON document, and return them."""
+    return release.unit_case_files(spark, load_tables(spark, tables_dir, model.UNIT_LEVEL_TABLES), new_run_dir(spark, "unit_case_files"))
+
+
+def project_final_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return projection.project_final_deaths(read_table(spark, tables_dir, "persons"), read_table(spark, tables_dir, "units"))

@@ -134,7 +134,7 @@ def speeding_charges_by_make_result(spark: SparkSession, out_dir: str) -> DataFr
 # Daily crash and unit counts, with late rows set aside.
 
 def start_daily_crash_counts(spark: SparkSession, source_dir: str, out_dir: str, late_after_days: int = 7,
-                             settle_days: int = 1, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+                             settle_days: int = 0, trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
     """Rows filed more than ``late_after_days`` after the crash go to the
     ``late`` side table.  On-time rows add their (day, crash, unit) keys to
     the ``unit_keys`` table (partitioned by batch and crash year, sorted by
