@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.staging import staged
+
 CELL_BITS = 7
 #: Vectors in a chunk and queries in a block, about.
 CHUNK, BLOCK = 1 << 16, 1 << 14
@@ -67,6 +69,7 @@ def best_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     A vector with the query's own id is no candidate.  Equal scores go by
     ascending id.  Where lengths differ, the shorter vector counts as followed
     by zeros.  If there are fewer than ``k`` candidates, all are returned.
+    Both tables are read more than once, so they should be stored.
     """
     n, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     chunks = max(n // CHUNK, min(n // SMALLEST_CHUNK, cores)) + 1
@@ -171,6 +174,6 @@ def _nearest(query, vectors, scan, shift, room, own, k):
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
-    vectors = whole_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), scale=256)
+    vectors = staged(whole_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), scale=256), "vector_search")
     found = best_products(vectors.filter("id % 50 = 0"), vectors, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
