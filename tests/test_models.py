@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import models
 from crashlens.sources.tables import load_tables
+from tests.conftest import data_root
 
 
 def test_fatality_risk_scores_held_out_rows(spark, sf001):
@@ -44,3 +45,10 @@ def test_scoring_works_after_an_observed_write(spark, sf001):
     assert obs.get["n"] == 10
     t = load_tables(spark, sf001, ["persons", "units"])
     assert models.fatality_risk_model(t["persons"], t["units"]).limit(5).count() == 5
+
+
+def test_fatality_risk_ranks_deaths_first(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.1"), ["persons", "units"])
+    scored = models.scored_fatality_risk(t["persons"], t["units"]).cache()
+    assert scored.where("label = 1").count() >= 200
+    assert models.area_under_roc(scored) >= 0.68
