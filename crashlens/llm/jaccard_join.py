@@ -9,12 +9,16 @@ so does the cheapest way to find them.
   many as it takes for partners to meet in one.  The lists are scanned.
 
 The boundary is where enumerating subsets starts to cost more than scanning
-lists.  Sets with too many elements of their own are set aside before.
-
-Sets that share a list entry, directly or over others, form a cluster.  The
-sets of a cluster are then compared exactly, in chunks, so that a cluster of
-many thousand near copies is the work of many tasks, and links are never
-written out as pairs.
+lists of the length that the corpus has.  Sets with too many elements of their
+own are set aside before.
+
+Sets that share a list entry, directly or over others, form a cluster.  Stock
+sentences can hold thousands of texts together that are no copies, so large
+clusters are divided: elements are dealt to one part more than partners may
+differ in, and only sets that agree on a whole part stay together.  The sets
+of a cluster are then compared exactly, in chunks, so that a cluster of many
+thousand near copies is the work of many tasks, and links are never written
+out as pairs.
 """
 
 from __future__ import annotations
@@ -32,8 +36,6 @@ from crashlens.llm.words import Words, mix, ngram_hashes, slices, text_column
 from crashlens.operators.components import connected_components
 from crashlens.operators.staging import staged
 
-#: What scanning a list entry costs, as a multiple of writing a subset's key.
-SCAN_COST = 3
 #: Sets of a cluster that are compared with as many others at once.
 CHUNK = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -75,14 +77,20 @@ class ShingleSets:
         return [self.values[a : a + n].tobytes() for a, n in zip(self.first, self.counts)]
 
 
-def light_limit(percent: int) -> int:
+def most_different(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """In how many elements partners of up to ``size`` elements may differ."""
+    return 2 * size * (100 - percent) // (100 + percent)
+
+
+def light_limit(percent: int, list_length: float) -> int:
     """The largest set that is handled as light.
 
     Partners up to this size differ in one element at most, and a set has no
-    more subsets to write than scanning the lists of its prefix would cost.
+    more subsets to write than its prefix has list entries to scan, if lists
+    are ``list_length`` long on average.
     """
     size = 0
-    while 2 * (size + 1) * (100 - percent) // (100 + percent) < 2 and size + 2 <= SCAN_COST * max(4, prefix_length(size + 1, percent)) * 2:
+    while most_different(size + 1, percent) < 2 and size + 2 <= list_length * prefix_length(size + 1, percent):
         size += 1
     return size
 
@@ -92,13 +100,13 @@ def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return size - (size * percent + 99) // 100 + 1
 
 
-def candidate_keys(sets: ShingleSets, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def candidate_keys(sets: ShingleSets, frequency: np.ndarray, percent: int, light: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and the rows that have them; partners share one at least.
 
     ``frequency`` is that of each element in all sets; elements are ordered by
-    it, rarest first.
+    it, rarest first.  Sets of up to ``light`` elements are light.
     """
-    light, values = light_limit(percent), mix(sets.values ^ _STEP)
+    values = mix(sets.values ^ _STEP)
     total = np.zeros(len(sets.counts), np.uint64)
     np.add.at(total, sets.owners, values)
     filled = np.flatnonzero(sets.counts)
@@ -113,6 +121,35 @@ def candidate_keys(sets: ShingleSets, frequency: np.ndarray, percent: int) -> tu
     return np.concatenate([*keys, sets.values[order][listed]]), np.concatenate([*rows, sets.owners[listed]])
 
 
+def part_keys(sets: ShingleSets, percent: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of whole parts of sets, and the rows that have them; partners
+    share one at least.
+
+    Partners that differ in d elements agree on one of d + 1 parts.  Sizes are
+    sorted into levels so wide that partners are on the same or on neighbouring
+    levels; every set has keys for its own level and the next.
+    """
+    bounds = [0, 1]
+    while bounds[-2] < sets.counts.max(initial=0):
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
+    bounds, filled = np.array(bounds), np.flatnonzero(sets.counts)
+    values = mix(sets.values + np.uint64(seed) * _STEP)
+    keys, rows = [], []
+    for above in (0, 1):
+        level = np.searchsorted(bounds, sets.counts[filled]) + above
+        parts = np.zeros(len(sets.counts), np.int64)
+        parts[filled] = most_different(bounds[level], percent) + 1
+        first = np.cumsum(parts) - parts
+        owner = np.repeat(np.arange(len(parts)), parts)
+        place = np.arange(len(owner)) - first[owner]
+        content = np.zeros(len(owner), np.uint64)
+        np.add.at(content, first[sets.owners] + (values % parts[sets.owners].astype(np.uint64)).astype(np.int64), mix(values))
+        name = np.repeat(level, parts[filled]).astype(np.uint64) << np.uint64(40)
+        keys.append(mix(content ^ mix(name + place.astype(np.uint64))))
+        rows.append(owner)
+    return np.concatenate(keys), np.concatenate(rows)
+
+
 def _packed(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
     """The values of each bucket as bytes: one row per bucket."""
     order = np.argsort(bucket, kind="stable")
@@ -197,16 +234,32 @@ def _frequencies(sets: DataFrame, buckets: int) -> DataFrame:
         return pa.table({
             "slice": table["slice"], "found": pa.array([x[t > 1].tobytes() for x, t in zip(sent, parts)], pa.binary()),
             "often": pa.array([t[t > 1].tobytes() for t in parts], pa.binary()),
+            "lists": pa.array([int((t > 1).sum()) for t in parts], pa.int64()),
+            "entries": pa.array([int(t[t > 1].sum()) for t in parts], pa.int64()),
         })
 
     sent = sets.groupBy("slice").applyInArrow(send, "bucket long, slice long, found binary, often binary")
-    return sent.groupBy("bucket").applyInArrow(add, "slice long, found binary, often binary")
+    return sent.groupBy("bucket").applyInArrow(add, "slice long, found binary, often binary, lists long, entries long")
+
+
+def _listed(keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
+    """List entries packed by bucket.  Of ids that share a key, only the
+    smallest goes under it; the others go under a key of that id."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    least = ids[first][np.cumsum(first) - 1]
+    links = np.unique(np.stack([least, ids], 1)[~first & (least != ids)], axis=0)
+    under = mix(links[:, 0].astype(np.uint64) + _STEP)
+    keys = np.concatenate([keys[first], under, under])
+    ids = np.concatenate([ids[first], links[:, 0], links[:, 1]])
+    number, (packed_keys, packed_ids) = _packed(_bucket(keys, buckets), keys, ids)
+    return pa.table({"bucket": pa.array(number), "keys": pa.array(packed_keys, pa.binary()), "ids": pa.array(packed_ids, pa.binary())})
 
 
-def _keyed(percent: int, buckets: int):
-    """Packs the keys of each slice of sets by bucket.  Of sets that share a
-    key in the slice, only the smallest id goes under it; the others go under
-    a key of that id."""
+def _keyed(percent: int, light: int, buckets: int):
+    """Enters the sets of each slice in the lists of their keys."""
 
     def keyed(table, frequencies):
         sets = ShingleSets.stored(table["elements"])
@@ -215,19 +268,8 @@ def _keyed(percent: int, buckets: int):
         order = np.argsort(found)
         found, often = np.append(found[order], np.uint64(2**64 - 1)), np.append(often[order], np.uint32(1))
         place = np.minimum(np.searchsorted(found, sets.values), len(found) - 1)
-        keys, rows = candidate_keys(sets, np.where(found[place] == sets.values, often[place], 1), percent)
-        ids = table["id"].to_numpy()[rows]
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        first = np.ones(len(keys), bool)
-        first[1:] = keys[1:] != keys[:-1]
-        least = ids[first][np.cumsum(first) - 1]
-        links = np.unique(np.stack([least, ids], 1)[~first & (least != ids)], axis=0)
-        under = mix(links[:, 0].astype(np.uint64) + _STEP)
-        keys = np.concatenate([keys[first], under, under])
-        ids = np.concatenate([ids[first], links[:, 0], links[:, 1]])
-        number, (packed_keys, packed_ids) = _packed(_bucket(keys, buckets), keys, ids)
-        return pa.table({"bucket": pa.array(number), "keys": pa.array(packed_keys, pa.binary()), "ids": pa.array(packed_ids, pa.binary())})
+        keys, rows = candidate_keys(sets, np.where(found[place] == sets.values, often[place], 1), percent, light)
+        return _listed(keys, table["id"].to_numpy()[rows], buckets)
 
     return keyed
 
@@ -320,9 +362,10 @@ def jaccard_components(
     # A merge join at every size: the ids grow with the input, so they are never broadcast.
     sets = known.join(partnered.hint("merge"), "id").select("id", "text").mapInArrow(gather, "id long, slice long, elements binary")
     sets = staged(sets.withColumn("digest", F.sha2("elements", 256)), "jaccard")
-    frequencies = _frequencies(sets.select("slice", "elements"), buckets)
-    keyed = sets.groupBy("slice").cogroup(frequencies.groupBy("slice")).applyInArrow(
-        _keyed(percent, buckets), "bucket long, keys binary, ids binary"
+    frequencies = staged(_frequencies(sets.select("slice", "elements"), buckets), "jaccard")
+    length = frequencies.agg(F.try_divide(F.sum("entries"), F.sum("lists"))).first()[0] or 0
+    keyed = sets.groupBy("slice").cogroup(frequencies.select("slice", "found", "often").groupBy("slice")).applyInArrow(
+        _keyed(percent, light_limit(percent, length), buckets), "bucket long, keys binary, ids binary"
     )
     candidates = keyed.groupBy("bucket").applyInArrow(_scan, "a long, b long")
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
@@ -330,6 +373,8 @@ def jaccard_components(
     members = staged(sets.select("id", "digest").distinct().join(clusters, "id"), "jaccard")
     same = members.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.min("cluster").alias("cluster"))
     same = staged(same, "jaccard")
+    for seed in (1, 2):  # two sets that agree on an empty part by chance hardly do so twice
+        same = _divided(sets, same, percent, seed, buckets)
     tasks = _in_chunks(sets, same).groupBy("task").applyInArrow(_compare(percent), "id long, root long, links long")
     compared = staged(tasks, "jaccard")
 
@@ -355,10 +400,31 @@ def jaccard_components(
     )
 
 
+def _divided(sets: DataFrame, same: DataFrame, percent: int, seed: int, buckets: int) -> DataFrame:
+    """``same`` with clusters of more than a chunk divided into clusters of
+    sets that agree on a part, directly or over others."""
+    large = same.groupBy("cluster").count().filter(F.col("count") > CHUNK).select("cluster")
+    crowded = sets.join(same.join(large, "cluster").withColumnRenamed("first_id", "id").hint("merge"), ["id", "digest"])
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "elements"):
+            keys, rows = part_keys(ShingleSets.stored(batch.column(2)), percent, seed)
+            keys = mix(keys ^ mix(np.asarray(batch.column(1)).astype(np.uint64))[rows])
+            yield from _listed(keys, np.asarray(batch.column(0))[rows], buckets).to_batches()
+
+    entries = crowded.select("id", "cluster", "elements").mapInArrow(enter, "bucket long, keys binary, ids binary")
+    parts = connected_components(entries.groupBy("bucket").applyInArrow(_scan, "a long, b long"))
+    divided = same.join(large.withColumn("crowded", F.lit(True)), "cluster", "left").join(parts, same.first_id == parts.id, "left")
+    cluster = F.when(F.col("crowded"), F.coalesce("component", "first_id")).otherwise(F.col("cluster"))
+    return staged(divided.select("digest", "first_id", "copies", cluster.alias("cluster")), "jaccard")
+
+
 def _in_chunks(sets: DataFrame, same: DataFrame) -> DataFrame:
     """Deals one of each group of equal sets to a chunk of its cluster, and
-    every two chunks to a task.  Several small clusters share a task."""
-    sizes = staged(same.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")), "jaccard")
+    every two chunks to a task.  Several small clusters share a task, and a set
+    alone in its cluster has none."""
+    sizes = same.groupBy("cluster").agg(F.count("*").alias("sets")).filter("sets > 1")
+    sizes = staged(sizes.select("cluster", F.ceil(F.col("sets") / CHUNK).alias("chunks")), "jaccard")
     tasks = ceil((sizes.agg(F.sum(F.col("chunks") * F.col("chunks"))).first()[0] or 0) / 16) + 1
     dealt = same.join(sizes, "cluster").withColumnRenamed("first_id", "id").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
     dealt = sets.join(dealt.hint("merge"), ["id", "digest"])

@@ -75,8 +75,9 @@ def test_repeated_windows_are_removed(docs, texts):
         assert (found[k].n_words, found[k].n_removed, found[k].kept_text) == (len(w), len(covered), kept)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 90)])
-def test_near_copies_equal_all_pairs(docs, texts, size, percent):
+@pytest.mark.parametrize(("size", "percent", "chunk"), [(3, 90, 256), (5, 80, 2), (1, 90, 2)])
+def test_near_copies_equal_all_pairs(docs, texts, size, percent, chunk, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK", chunk)  # small enough to divide clusters
     sets = {}
     for k, t in texts.items():
         w = WORD.findall(t.translate(LOWER))
@@ -94,6 +95,34 @@ def test_near_copies_equal_all_pairs(docs, texts, size, percent):
     }
 
 
+def test_stock_sentences_do_not_make_all_texts_candidates(spark, monkeypatch):
+    """1,500 made-up notices of ten stock sentences each, some of them changed in a word."""
+    rnd = random.Random(9)
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(300)]
+    stock = [" ".join(rnd.choices(words, k=12)) for _ in range(40)]
+    notices = [" ".join(rnd.sample(stock, 10)) for _ in range(1500)]
+    notices[1000:1300] = [f"{t} {words[k]}" for k, t in enumerate(notices[:300])]
+    seen, in_chunks = [], jaccard_join._in_chunks
+    monkeypatch.setattr(jaccard_join, "_in_chunks", lambda sets, same: seen.append(same) or in_chunks(sets, same))
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: (r.component_id, r.n_links) for r in jaccard_join.jaccard_components(rows).collect()}
+    assert found == {k: (k - 1000 if 1000 <= k < 1300 else k, int(k < 300 or 1000 <= k < 1300)) for k in range(1500)}
+    compared = sum(r["count"] ** 2 for r in seen[0].groupBy("cluster").count().collect() if r["count"] > 1)
+    assert compared < 1500 * 1500 / 100
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_partners_agree_on_a_part(percent):
+    rnd = np.random.default_rng(percent)
+    sets = [set(rnd.integers(0, 2**63, n).tolist()) for n in rnd.integers(1, 120, 60)]
+    sets += [set(list(s)[: max(1, len(s) * k // 20)]) | set(rnd.integers(0, 2**63, k % 4).tolist()) for s in sets for k in range(12, 21)]
+    stored = jaccard_join.ShingleSets.stored(pa.array([np.sort(np.array([*s], np.uint64)).tobytes() for s in sets] + [b""]))
+    keys, rows = jaccard_join.part_keys(stored, percent, 1)
+    held = [set(keys[rows == k].tolist()) for k in range(len(sets))]
+    partners = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert len(partners) > 50 and all(held[a] & held[b] for a, b in partners)
+
+
 def test_exact_copies(docs, texts):
     groups: dict[str, list[int]] = {}
     for k, t in texts.items():
