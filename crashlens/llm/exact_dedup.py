@@ -6,19 +6,25 @@ once.  The second pass tests every row against them: a row of which some bit
 was set once only has no copy and passes straight through; only the others
 are shuffled and grouped.  A false positive costs one shuffled row and
 changes no result.
+
+A filter has 16 bits a row.  Where one for all rows would be too large to
+broadcast, rows are stored by ranges of their hashes, and each range has a
+filter of its own.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.staging import staged
+from crashlens.session import new_run_dir
 
-#: The filter takes 16 bits a row up to this size (32 MB), so it can always be broadcast.
-MOST_BITS = 1 << 28
+#: The largest filter (64 MB, for 33 million rows), so that it can always be broadcast.
+MOST_BITS = 1 << 29
 PAGE_BITS = 8 * 4096  # of the bitmaps that bitmap_construct_agg builds
 
 
@@ -49,9 +55,28 @@ def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def _marked(documents: DataFrame, id_column: str) -> DataFrame:
+    digests = staged(documents.select(F.col(f"`{id_column}`").alias("id"), "text_sha256"), "exact_dedup")
+    rows = digests.count()
+    ranges = 16 * rows // MOST_BITS + 1
+    bits = PAGE_BITS * (16 * rows // ranges // PAGE_BITS + 1)
+    if ranges == 1:
+        return _marked_range(documents, digests, id_column, bits)
+    by_range = zip(_by_range(documents, ranges), _by_range(digests, ranges))
+    # Each range is stored before the next begins, so there is one filter in memory at a time.
+    return reduce(DataFrame.unionByName, [staged(_marked_range(*part, id_column, bits), "exact_dedup") for part in by_range])
+
+
+def _by_range(rows: DataFrame, ranges: int) -> list[DataFrame]:
+    """The rows of each range of hashes.  They are stored where they are, without a shuffle."""
+    path = new_run_dir(rows.sparkSession, "exact_dedup")
+    part = F.pmod(F.xxhash64("text_sha256", F.lit(3)), F.lit(ranges))
+    rows.withColumn("_range", part).write.partitionBy("_range").parquet(path)
+    stored = rows.sparkSession.read.schema(rows.withColumn("_range", part).schema).parquet(path)
+    return [stored.filter(F.col("_range") == k).drop("_range") for k in range(ranges)]
+
+
+def _marked_range(documents: DataFrame, digests: DataFrame, id_column: str, bits: int) -> DataFrame:
     row_id = F.col(f"`{id_column}`")
-    digests = staged(documents.select(row_id.alias("id"), "text_sha256"), "exact_dedup")
-    bits = min(MOST_BITS, PAGE_BITS * (16 * digests.count() // PAGE_BITS + 1))
     pages = _repeated_bits(digests, bits)
 
     groups = (

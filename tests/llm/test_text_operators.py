@@ -136,6 +136,22 @@ def test_exact_copies(docs, texts):
     assert exact_dedup.drop_exact_copies(docs).columns == docs.columns
 
 
+def test_exact_copies_beyond_one_filter(spark, monkeypatch):
+    """Made-up texts for three filters; few rows without a copy are shuffled."""
+    texts = [f"text {k}" for k in range(5000)] + [f"TEXT {k}" for k in range(200)] + ["hot"] * 800
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    suspects, tested = [], exact_dedup._tested
+    monkeypatch.setattr(exact_dedup, "MOST_BITS", exact_dedup.PAGE_BITS)
+    monkeypatch.setattr(exact_dedup, "_tested", lambda *given: suspects.append(tested(*given)) or suspects[-1])
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.mark_exact_copies(rows).collect()}
+    groups: dict[str, list[int]] = {}
+    for k, t in enumerate(texts):
+        groups.setdefault(t.lower(), []).append(k)
+    assert found == {k: (max(g), len(g), k == max(g)) for g in groups.values() for k in g}
+    assert len(suspects) == 2 * (16 * len(texts) // exact_dedup.PAGE_BITS + 1) > 2
+    assert sum(part.filter("_suspect").count() for part in suspects[1::2]) < 1200 + 4800 / 20
+
+
 def test_token_ids_and_counts_equal_the_library(docs, texts):
     from tokenizers import Tokenizer
 
