@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.words import Words, mix, ngram_hashes, slices, text_column
 from crashlens.operators.components import connected_components
+from crashlens.operators.lookup import look_up
 from crashlens.operators.staging import staged
 
 #: Sets of a cluster that are compared with as many others at once.
@@ -403,8 +404,9 @@ def jaccard_components(
 def _divided(sets: DataFrame, same: DataFrame, percent: int, seed: int, buckets: int) -> DataFrame:
     """``same`` with clusters of more than a chunk divided into clusters of
     sets that agree on a part, directly or over others."""
-    large = same.groupBy("cluster").count().filter(F.col("count") > CHUNK).select("cluster")
-    crowded = sets.join(same.join(large, "cluster").withColumnRenamed("first_id", "id").hint("merge"), ["id", "digest"])
+    large = same.groupBy("cluster").count().filter(F.col("count") > CHUNK).select("cluster", F.lit(True).alias("crowded"))
+    same = staged(look_up(same, staged(large, "jaccard"), ["cluster"]), "jaccard")
+    crowded = sets.join(same.filter("crowded").withColumnRenamed("first_id", "id").hint("merge"), ["id", "digest"])
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "elements"):
@@ -414,7 +416,7 @@ def _divided(sets: DataFrame, same: DataFrame, percent: int, seed: int, buckets:
 
     entries = crowded.select("id", "cluster", "elements").mapInArrow(enter, "bucket long, keys binary, ids binary")
     parts = connected_components(entries.groupBy("bucket").applyInArrow(_scan, "a long, b long"))
-    divided = same.join(large.withColumn("crowded", F.lit(True)), "cluster", "left").join(parts, same.first_id == parts.id, "left")
+    divided = same.join(parts, same.first_id == parts.id, "left")
     cluster = F.when(F.col("crowded"), F.coalesce("component", "first_id")).otherwise(F.col("cluster"))
     return staged(divided.select("digest", "first_id", "copies", cluster.alias("cluster")), "jaccard")
 
@@ -426,7 +428,8 @@ def _in_chunks(sets: DataFrame, same: DataFrame) -> DataFrame:
     sizes = same.groupBy("cluster").agg(F.count("*").alias("sets")).filter("sets > 1")
     sizes = staged(sizes.select("cluster", F.ceil(F.col("sets") / CHUNK).alias("chunks")), "jaccard")
     tasks = ceil((sizes.agg(F.sum(F.col("chunks") * F.col("chunks"))).first()[0] or 0) / 16) + 1
-    dealt = same.join(sizes, "cluster").withColumnRenamed("first_id", "id").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    dealt = look_up(same, sizes, ["cluster"]).filter("chunks is not null").withColumnRenamed("first_id", "id")
+    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
     dealt = sets.join(dealt.hint("merge"), ["id", "digest"])
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     dealt = dealt.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
