@@ -8,8 +8,8 @@ transactional table format:
 
 - an *upsert* table holds, per batch, the new values of the keys that
   changed; the current table is the latest version of every key;
-- an *alert* table holds, per batch, only keys never written by an earlier
-  batch, so every key is emitted once.
+- an *alert* table holds, per batch, the keys that crossed a threshold in it,
+  so every key is emitted once.
 """
 
 from __future__ import annotations
@@ -40,13 +40,6 @@ def earlier(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(table).where(F.col("batch_id") < batch_id)
 
 
-def append_new_keys(df: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
-    """Store the rows of ``df`` whose key no earlier batch has stored."""
-    prev = earlier(df.sparkSession, table, batch_id)
-    fresh = df if prev is None else df.join(prev.select(*keys).distinct(), on=keys, how="left_anti")
-    write_batch(fresh, table, batch_id)
-
-
 SNAPSHOT_POINTER = "_CURRENT"
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,18 +75,27 @@ def two_wheeler_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_male_fatality_alerts(spark: SparkSession, source_dir: str, out_dir: str, min_deaths: int = 3,
                                trigger=None, files_per_batch: int | None = None) -> StreamingQuery:
+    """The state store keeps each crash's count, so the batch in which it
+    reaches ``min_deaths`` is known without reading what earlier batches wrote."""
     persons = read_stream(spark, source_dir, "persons", files_per_batch)
-    counts = (persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") == 1)).dropDuplicates()
-              .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("male_deaths")))
+    killed = persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") == 1) & F.col("CRASH_ID").isNotNull())
+
+    def count(key, frames, state):
+        before = state.get[0] if state.exists else 0
+        deaths = before + sum(len(frame) for frame in frames)
+        state.update((deaths,))
+        yield pd.DataFrame({"CRASH_ID": [key[0]], "male_deaths": [deaths], "crossed": [before < min_deaths <= deaths]})
+
+    counts = killed.dropDuplicates().select("CRASH_ID").groupBy("CRASH_ID").applyInPandasWithState(
+        count, "CRASH_ID long, male_deaths long, crossed boolean", "deaths long", "append", "NoTimeout")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        changelog.write_batch(batch, f"{out_dir}/counts", batch_id)
-        crossed = batch.where(F.col("male_deaths") >= min_deaths).select("CRASH_ID", "male_deaths")
-        changelog.append_new_keys(crossed, f"{out_dir}/alerts", batch_id, ["CRASH_ID"])
+        changelog.write_batch(batch.drop("crossed"), f"{out_dir}/counts", batch_id)
+        changelog.write_batch(batch.where("crossed").drop("crossed"), f"{out_dir}/alerts", batch_id)
         batch.unpersist()
 
-    return _start(counts, out_dir, "male_fatality_alerts", handle, trigger=trigger)
+    return _start(counts, out_dir, "male_fatality_alerts", handle, mode="append", trigger=trigger)
 
 
 def male_fatality_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:

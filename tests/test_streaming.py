@@ -59,6 +59,13 @@ def test_make_harm_totals(spark, units):
 def test_male_fatality_alert_once(spark, persons):
     out = _two_rounds(spark, "persons", persons, lambda s, o: P.start_male_fatality_alerts(spark, s, o))
     assert [tuple(r) for r in P.male_fatality_alerts_result(spark, out).collect()] == [(1, 3)]
+    # A fourth death, filed later, raises the count but no second alert.
+    landing = f"{out.rsplit('/', 1)[0]}/landing"
+    killed = persons.where("CRASH_ID = 1 AND PRSN_GNDR_ID = 'MALE' AND DEATH_CNT = 1").limit(1)
+    killed.withColumn("RPT_TS", F.col("RPT_TS") + F.expr("INTERVAL 3 DAYS")).write.mode("append").parquet(landing)
+    P.start_male_fatality_alerts(spark, landing, out).awaitTermination()
+    assert [tuple(r) for r in P.male_fatality_alerts_result(spark, out).collect()] == [(1, 4)]
+    assert spark.read.parquet(f"{out}/alerts").count() == 1
 
 
 def test_hit_and_run_alerts(spark, units):
