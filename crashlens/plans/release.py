@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens import model
 from crashlens.operators.staging import staged
+from crashlens.sources.tables import distinct_rows
 
 #: What tells persons apart, by level: the exact values, then ever less of the place.
 GROUP = ["lic_state", "zip_area", "age_from", "PRSN_GNDR_ID"]
@@ -66,8 +67,9 @@ def unit_case_files(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     the documents.
 
     The five tables are stacked and grouped once, so no join multiplies their
-    rows.  Entries are distinct and sorted.  Rows without a unit number belong
-    to no unit; they go to ``without_unit`` with the name of their table.
+    rows.  Entries are distinct and sorted, so the tables may hold repeated
+    rows.  Rows without a unit number belong to no unit; they go to
+    ``without_unit``, each once, with the name of their table.
     """
     entries = [
         _entries(tables["units"], "reports", "struct(RPT_TS, VIN, VEH_MAKE_ID, VEH_COLOR_ID, VEH_DMAG_SCL_1_ID)"),
@@ -86,7 +88,7 @@ def unit_case_files(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 
     loose = None
     for name in model.UNIT_LEVEL_TABLES:
-        rows = tables[name].where(F.col("UNIT_NBR").isNull()).select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("record"))
+        rows = distinct_rows(tables[name].where(F.col("UNIT_NBR").isNull())).select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("record"))
         loose = rows if loose is None else loose.unionByName(rows)
     loose.write.parquet(f"{out_dir}/without_unit")
     return spark.read.schema(files.schema).option("timestampNTZFormat", CASE_TIME).json(f"{out_dir}/case_files")

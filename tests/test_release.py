@@ -4,9 +4,12 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens import jobs, model
-from crashlens.plans import projection
+from crashlens.plans import projection, release
+from crashlens.session import new_run_dir
+from tests.edge_tables import edge_table
 from tests.oracle import duck
 
 
@@ -76,3 +79,14 @@ def test_projected_deaths(spark):
     found = projection.project_final_deaths(people, units)
     assert sorted(map(tuple, found.collect())) == expected
     assert projection.project_final_deaths(people.limit(0), units).collect() == []
+
+
+def test_case_files_take_repeated_rows(spark):
+    tables = {name: edge_table(spark, name) if name in ("persons", "units", "charges") else
+              spark.createDataFrame([], model.SCHEMAS[name]) for name in model.UNIT_LEVEL_TABLES}
+    loose = tables["charges"].limit(1).withColumn("UNIT_NBR", F.lit(None).cast("int"))
+    tables["charges"] = tables["charges"].unionByName(tables["charges"]).unionByName(loose).unionByName(loose)
+    out = new_run_dir(spark, "case_files_test")
+    charges = {(r.CRASH_ID, r.UNIT_NBR): len(r.charges) for r in release.unit_case_files(spark, tables, out).collect()}
+    assert charges[1, 1] == 2 and charges[2, 1] == 1
+    assert spark.read.parquet(f"{out}/without_unit").count() == 1
