@@ -222,3 +222,14 @@ def test_stopped_unit_upsert_changes_nothing(spark, monkeypatch):
     assert rows(history.upsert_unit_versions(units, store)) == before
     whole = history.latest_unit_records(units.unionByName(recolored).distinct())
     assert rows(history.upsert_unit_versions(recolored, store)) == rows(whole)
+
+
+def test_json_answers_share_one_deduplication(spark, sf001, monkeypatch):
+    from crashlens import jobs
+
+    given = {}
+    monkeypatch.setattr(report, "export_results_json", lambda spark, tables, out: given.update(tables))
+    jobs.export_results_json(spark, sf001)
+    for name in ("persons", "units", "charges"):
+        assert not [f for f in given[name].inputFiles() if f.startswith(f"file://{sf001}")]
+        assert given[name].count() == given[name].distinct().count()
