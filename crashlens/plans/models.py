@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import model
+from crashlens.operators.staging import staged
 
 K = model.UNIT_KEY
 PERSON_CODES = [
@@ -32,6 +33,7 @@ UNIT_CODES = [
     "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_PARKED_FL", "VEH_MAKE_ID",
 ]
 CODES = PERSON_CODES + UNIT_CODES
+NUMBERS = ["age", "age_missing", "vehicle_age", "vehicle_age_missing"]
 MOST_VEHICLE_AGE = 120
 
 
@@ -68,6 +70,12 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
             .fillna("__missing__", subset=CODES))
 
 
+def _stored_features(data: DataFrame, label: str) -> DataFrame:
+    """What a model needs of ``data``, stored once: fitting and scoring read it
+    several times, and would join the records again each time."""
+    return staged(data.select(*model.PERSON_KEY, label, *CODES, *NUMBERS), "features")
+
+
 def _fit_and_store(pipeline: Pipeline, data: DataFrame, model_path: str | None) -> PipelineModel:
     """Fit, store the model (below the shared folder when no path is given)
     and return the stored model loaded back.
@@ -89,7 +97,7 @@ def _pipeline(label: str, family: str, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCols=CODES, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + ["age", "age_missing", "vehicle_age", "vehicle_age_missing"],
+        VectorAssembler(inputCols=encoded + NUMBERS,
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, family=family,
                            maxIter=max_iter, regParam=0.001, elasticNetParam=0.0),
@@ -102,8 +110,8 @@ def scored_fatality_risk(persons: DataFrame, units: DataFrame, model_path: str |
     Rows with a NULL DEATH_CNT are neither trained on nor scored.  The fitted
     pipeline is stored at ``model_path`` when given, for later scoring.
     """
-    data = (person_features(persons, units).where(F.col("DEATH_CNT").isNotNull())
-            .withColumn("label", (F.col("DEATH_CNT") >= 1).cast("double")))
+    data = _stored_features(person_features(persons, units).where(F.col("DEATH_CNT").isNotNull())
+                            .withColumn("label", (F.col("DEATH_CNT") >= 1).cast("double")), "label")
     fitted = _fit_and_store(_pipeline("label", "binomial"), data.where(~held_out()), model_path)
     scored = fitted.transform(data.where(held_out()))
     return scored.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "label",
@@ -127,7 +135,7 @@ def area_under_roc(scored: DataFrame) -> float:
 def injury_severity_model(persons: DataFrame, units: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predicted injury severity class for each held-out person row with a
     recorded severity, with the predicted class's probability."""
-    data = person_features(persons, units).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
+    data = _stored_features(person_features(persons, units).where(F.col("PRSN_INJRY_SEV_ID").isNotNull()), "PRSN_INJRY_SEV_ID")
     training = data.where(~held_out())
     severities = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="severity_label").fit(training)
     pipeline = _pipeline("severity_label", "multinomial")

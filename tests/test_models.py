@@ -52,3 +52,9 @@ def test_fatality_risk_ranks_deaths_first(spark):
     scored = models.scored_fatality_risk(t["persons"], t["units"]).cache()
     assert scored.where("label = 1").count() >= 200
     assert models.area_under_roc(scored) >= 0.68
+
+
+def test_fatality_scores_come_from_stored_features(spark, sf001):
+    loaded = load_tables(spark, sf001, ["persons", "units"])
+    read = models.fatality_risk_model(loaded["persons"], loaded["units"]).inputFiles()
+    assert read and not [f for f in read if f.endswith(("persons.parquet", "units.parquet"))]
