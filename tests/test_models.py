@@ -58,3 +58,9 @@ def test_fatality_scores_come_from_stored_features(spark, sf001):
     loaded = load_tables(spark, sf001, ["persons", "units"])
     read = models.fatality_risk_model(loaded["persons"], loaded["units"]).inputFiles()
     assert read and not [f for f in read if f.endswith(("persons.parquet", "units.parquet"))]
+
+
+def test_severity_predictions_come_from_stored_features(spark, sf001):
+    loaded = load_tables(spark, sf001, ["persons", "units"])
+    read = models.injury_severity_model(loaded["persons"], loaded["units"]).inputFiles()
+    assert read and not [f for f in read if f.endswith(("persons.parquet", "units.parquet"))]
