@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import model
+from crashlens.operators.repeats import write_distinct, write_new_rows
 from crashlens.plans import report
-from crashlens.plans.history import new_rows
 from crashlens.sources import fs
 from crashlens.sources.csv import read_csv_typed
 from crashlens.sources.tables import CURRENT_POINTER, distinct_rows
@@ -64,10 +64,9 @@ def take_delivery(spark: SparkSession, csv_paths: dict[str, str], store_dir: str
             stored = delivered_table(spark, store_dir, before["deliveries"], name)
             if set(stored.columns) != set(rows.columns):
                 raise ValueError(f"table {name}: {csv_paths[name]} has other columns than earlier deliveries: {', '.join(rows.columns)}")
-            added = new_rows(stored, rows.select(*stored.columns))
+            write_new_rows(stored, rows, f"{store_dir}/deliveries/{delivery}/{name}")
         else:
-            added = distinct_rows(rows)
-        added.write.parquet(f"{store_dir}/deliveries/{delivery}/{name}")
+            write_distinct(rows, f"{store_dir}/deliveries/{delivery}/{name}")
     after = {"deliveries": [*before["deliveries"], delivery], "report": delivery}
     tables = {name: delivered_table(spark, store_dir, after["deliveries"], name) for name in model.REPORT_TABLES}
     report.write_answers(spark, tables, f"{store_dir}/reports/{delivery}")
