@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import model
+from crashlens.operators.repeats import write_distinct, write_new_rows
 from crashlens.sources import fs
 from crashlens.sources.tables import CURRENT_POINTER
 
@@ -75,21 +76,6 @@ def latest_unit_records(units: DataFrame) -> DataFrame:
     return _latest(_keyed(units).withColumn("versions", F.lit(1))).select(*LATEST_COLUMNS, "versions")
 
 
-def new_rows(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """Distinct increment rows not already stored (NULLs compare equal).
-
-    The stored rows that the increment repeats are found first: a small
-    increment is broadcast for that, and the stored table is scanned where it
-    lies instead of being shuffled.
-    """
-    rows = increment.select(*stored.columns).distinct()
-    same = F.lit(True)
-    for c in stored.columns:
-        same = same & F.col(f"stored.`{c}`").eqNullSafe(F.col(f"added.`{c}`"))
-    repeated = stored.alias("stored").join(rows.alias("added"), same, "left_semi")
-    return rows.subtract(repeated)
-
-
 # Reference SQL (DuckDB) over views named after the tables.
 
 UNIT_RECORD_CHANGES_SQL = """
@@ -130,12 +116,11 @@ def upsert_unit_versions(units: DataFrame, store_dir: str) -> DataFrame:
     done = (fs.read_text(spark, pointer) or "").split()
     history, current = f"{store_dir}/history", f"{store_dir}/current"
     incoming = _keyed(units)
+    name = f"upsert-{uuid.uuid4().hex}"
     if done:
-        fresh = new_rows(spark.read.parquet(*[f"{history}/{name}" for name in done]), incoming)
+        write_new_rows(spark.read.parquet(*[f"{history}/{n}" for n in done]), incoming, f"{history}/{name}")
     else:
-        fresh = incoming.distinct()
-    name = f"upsert-{uuid.uuid4().hex}"
-    fresh.write.parquet(f"{history}/{name}")
+        write_distinct(incoming, f"{history}/{name}")
     fresh = spark.read.parquet(f"{history}/{name}")
     if not done or not fresh.isEmpty():
         rows = fresh.withColumn("versions", F.lit(1).cast("bigint"))

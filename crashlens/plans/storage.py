@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens import model
 from crashlens.functions.codes import month_text
-from crashlens.plans.history import new_rows
+from crashlens.operators.repeats import write_distinct, write_new_rows
 from crashlens.plans.quality import classify_rows, status_counts
 from crashlens.sources import fs
 from crashlens.sources.csv import read_csv_typed
@@ -41,7 +41,7 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: s
     for name, df in tables.items():
         if observations is not None and name in observations:
             df = df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
-        distinct_rows(df).write.mode("errorifexists").parquet(f"{store_dir}/{version}/{name}")
+        write_distinct(df, f"{store_dir}/{version}/{name}")
     fs.replace_text(spark, f"{store_dir}/{CURRENT_POINTER}", version)
     return f"{store_dir}/{version}"
 
@@ -104,8 +104,9 @@ def store_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 
 
 def validate_and_store(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Split each de-duplicated extract into valid and bad rows.
+    """Split the distinct rows of each extract into valid and bad rows.
 
+    They are stored once under ``distinct/<table>`` and classified from there.
     Each table is stored once under ``checked/<table>``, partitioned by
     status, so ``status=valid`` holds its valid rows.  Bad rows also go to one
     ``quarantine`` table with the table name, the reason and the row as JSON
@@ -116,7 +117,8 @@ def validate_and_store(spark: SparkSession, tables: dict[str, DataFrame], out_di
     checked, bad = {}, None
     for name, df in tables.items():
         target = f"{out_dir}/checked/{name}"
-        classified = classify_rows(name, df, keys)
+        write_distinct(df, f"{out_dir}/distinct/{name}")
+        classified = classify_rows(name, spark.read.schema(df.schema).parquet(f"{out_dir}/distinct/{name}"), keys)
         publish(spark, lambda path: classified.write.partitionBy("status").parquet(path), target)
         checked[name] = spark.read.schema(classified.schema).parquet(target)
         rows = checked[name].where(F.col("status") != "valid").select(
@@ -140,7 +142,7 @@ def merge_increment(spark: SparkSession, stored_dir: str, increments: dict[str,
         path = f"{stored_dir}/{name}"
         stored = spark.read.parquet(path)
         before = stored.count()
-        new_rows(stored, increment).write.mode("append").parquet(path)
+        write_new_rows(stored, increment, path)
         after = spark.read.parquet(path).count()
         counts.append((name, before, after - before, after))
     return spark.createDataFrame(counts, "table string, rows_before long, rows_added long, rows_after long")
