@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from crashlens.operators.repeats import write_distinct
 from crashlens.session import new_run_dir
 
 
@@ -17,3 +18,10 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_distinct(df: DataFrame, label: str) -> DataFrame:
+    """The distinct rows of ``df``, written and read back likewise."""
+    path = new_run_dir(df.sparkSession, label)
+    write_distinct(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

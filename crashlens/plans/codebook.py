@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import bare_form
-from crashlens.operators.staging import staged
+from crashlens.operators.staging import staged, staged_distinct
 from crashlens.plans.storage import store_tables
 
 CODED_TABLES = ["persons", "units", "endorsements", "restrictions", "person_details", "crash_sites"]
@@ -51,13 +51,13 @@ def replace_spellings(df: DataFrame, table: str, replacements: DataFrame, column
 
 
 def standardise_crash_codes(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> DataFrame:
-    """Store distinct extracts with one spelling for each code, and return the
+    """Store the distinct rows with one spelling for each code, and return the
     replacements made.  Rows that became equal are stored once.
 
     The tables go to a new version of ``store_dir`` that analyses can read.
     Standardising them again replaces nothing.
     """
-    tables = {name: staged(df, "codebook") for name, df in tables.items()}
+    tables = {name: staged_distinct(df, "codebook") for name, df in tables.items()}
     replacements = staged(spelling_replacements(tables), "codebook")
     changed = [tuple(row) for row in replacements.select("table", "column_name").distinct().collect()]  # at most all columns
     store_tables(spark, {
