@@ -1,8 +1,8 @@
 """Learned models over person and vehicle attributes (Spark ML).
 
 Each person row is joined with one record of its unit: the latest filed
-version of the unit key, so re-reported units do not multiply person rows.  Coded columns are indexed
-and one-hot encoded (unseen codes get their own slot), numeric columns are
+version of the unit key, so re-reported units do not multiply person rows.  Coded columns are one-hot
+encoded (a code not seen in training counts as none), numeric columns are
 imputed with a missing-value flag, and a logistic regression is fitted.
 Fitting runs distributed (treeAggregate over the training rows); the driver
 holds only the code dictionaries and the coefficients.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ UNIT_CODES = [
 CODES = PERSON_CODES + UNIT_CODES
 NUMBERS = ["age", "age_missing", "vehicle_age", "vehicle_age_missing"]
 MOST_VEHICLE_AGE = 120
+#: No limit in practice: every code seen in training gets its slot.
+MOST_CODES = 2**31 - 1
 
 
 def held_out() -> F.Column:
@@ -80,6 +82,10 @@ def _fit_and_store(pipeline: Pipeline, data: DataFrame, model_path: str | None)
     """Fit, store the model (below the shared folder when no path is given)
     and return the stored model loaded back.
 
+    Codes are turned into feature vectors once: the regression reads the stored
+    vectors, where it would otherwise encode every row again for each of its
+    passes that come before its own cache.
+
     Scoring uses the stored model: it is what later scoring jobs use, and it
     carries no training summary (which holds a reference to the session and
     would otherwise be shipped with every scoring task).
@@ -87,18 +93,21 @@ def _fit_and_store(pipeline: Pipeline, data: DataFrame, model_path: str | None)
     from crashlens.session import new_run_dir
 
     path = model_path or f"{new_run_dir(data.sparkSession, 'model')}/model"
-    pipeline.fit(data).write().overwrite().save(path)
+    stages = pipeline.getStages()
+    at = next(i for i, stage in enumerate(stages) if isinstance(stage, LogisticRegression))
+    encoding, regression, after = Pipeline(stages=stages[:at]).fit(data), stages[at], stages[at + 1:]
+    vectors = staged(encoding.transform(data).select(regression.getFeaturesCol(), regression.getLabelCol()), "vectors")
+    PipelineModel([*encoding.stages, regression.fit(vectors), *after]).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
 def _pipeline(label: str, family: str, max_iter: int = 50) -> Pipeline:
-    indexed = [f"{c}__idx" for c in CODES]
-    encoded = [f"{c}__vec" for c in CODES]
+    # One vector over the codes of all columns: building one for each column took longer than fitting.
+    codes = ", ".join(f"concat('{c}=', {c})" for c in CODES)
     return Pipeline(stages=[
-        StringIndexer(inputCols=CODES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + NUMBERS,
-                        outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, array({codes}) AS codes FROM __THIS__"),
+        CountVectorizer(inputCol="codes", outputCol="codes__vec", binary=True, vocabSize=MOST_CODES),
+        VectorAssembler(inputCols=["codes__vec", *NUMBERS], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, family=family,
                            maxIter=max_iter, regParam=0.001, elasticNetParam=0.0),
     ])

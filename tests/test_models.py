@@ -64,3 +64,18 @@ def test_severity_predictions_come_from_stored_features(spark, sf001):
     loaded = load_tables(spark, sf001, ["persons", "units"])
     read = models.injury_severity_model(loaded["persons"], loaded["units"]).inputFiles()
     assert read and not [f for f in read if f.endswith(("persons.parquet", "units.parquet"))]
+
+
+def test_regression_reads_stored_vectors(spark, sf001, monkeypatch):
+    read = []
+    fit = models.LogisticRegression.fit
+
+    def noted(regression, data, *params):
+        read.append((data.columns, data.inputFiles()))
+        return fit(regression, data, *params)
+
+    monkeypatch.setattr(models.LogisticRegression, "fit", noted)
+    loaded = load_tables(spark, sf001, ["persons", "units"])
+    models.injury_severity_model(loaded["persons"], loaded["units"])
+    [(columns, files)] = read
+    assert columns == ["features", "severity_label"] and all("/vectors/" in f for f in files)
