@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.sources import fs
 from crashlens.streaming import pipelines as P
 from tests.edge_tables import edge_table
 
@@ -89,6 +90,17 @@ def test_daily_counts_set_aside_late_rows(spark, units):
     assert spark.read.parquet(f"{out}/late").count() == 1
 
 
+def test_daily_counts_carry_only_late_rows_whole(spark, units, monkeypatch):
+    carried = []
+    start = P._start
+    monkeypatch.setattr(P, "_start", lambda df, *a, **k: carried.append(df.columns) or start(df, *a, **k))
+    out = _two_rounds(spark, "units", units, lambda s, o: P.start_daily_crash_counts(spark, s, o))
+    assert carried[0] == ["CRASH_ID", "UNIT_NBR", "crash_date", "RPT_TS", "late_row"]
+    late = spark.read.parquet(f"{out}/late").drop("batch_id")
+    expected = units.where("RPT_TS > CRASH_TS + INTERVAL 7 DAYS").distinct()
+    assert late.columns == units.columns and late.collect() == expected.collect()
+
+
 def test_crash_summary(spark, persons):
     out = _two_rounds(spark, "persons", persons, lambda s, o: P.start_crash_summary_upsert(spark, s, o))
     got = {r[0]: (r[1], r[2]) for r in P.crash_summary_result(spark, out).collect()}
