@@ -107,6 +107,12 @@ def test_crash_summary(spark, persons):
     assert got[1] == (3, 3) and got[2] == (2, 2) and got[7] == (1, 3)
 
 
+def test_every_batch_stores_its_state_whole(spark, persons):
+    out = _two_rounds(spark, "persons", persons, lambda s, o: P.start_crash_summary_upsert(spark, s, o))
+    names = fs.list_names(spark, f"{out}/checkpoint/crash_summary/state/0/0")
+    assert {"1.zip", "2.zip"} <= set(names) and not [n for n in names if n.endswith(".changelog")]
+
+
 def test_speeding_by_make(spark, units):
     charges = edge_table(spark, "charges")
     out = _two_rounds(spark, "charges", charges,
