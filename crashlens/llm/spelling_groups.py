@@ -11,8 +11,11 @@ into the other.  Near words are found with pivotal bigrams:
    two are chosen of which the fewest words should share these parts.
 3. So of two near words, the one whose prefix ends earlier in the order has a
    pivot in the prefix of the other, at the same distance from the start or the
-   end of the word, and with nothing changed in between.  Pivots are looked up
-   in prefixes by this part, and every word found is compared in full.
+   end of the word, and with nothing changed in between.  Many words may share
+   this part, such as a common first syllable.  So pivots are looked up in
+   prefixes by this part and the two letters at the other end of the word.  If
+   the change is in those two, all the rest is the same, and the word is found
+   by that.  Every word found is compared in full.
 
 A word's form is the most frequent near word, if it is much more frequent.
 """
@@ -58,10 +61,11 @@ def near_words(words: DataFrame) -> DataFrame:
 
     schema = "word string, n long, last int, prefix array<string>, pivots array<string>"
     keyed = staged(words.select("word", "n").mapInArrow(keys, schema), "spelling_groups")
-    prefixes = keyed.select("word", "n", "last", F.explode("prefix").alias("part"))
+    # Hashes of the parts are quicker to sort; where two are equal by chance, the words are compared in vain.
+    prefixes = keyed.select("word", "n", "last", F.explode("prefix").alias("part")).withColumn("part", F.xxhash64("part"))
     pivots = keyed.select(
         F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.explode("pivots").alias("part")
-    )
+    ).withColumn("part", F.xxhash64("part"))
     found = pivots.join(prefixes, "part").filter(
         "last >= near_last and abs(length(word) - length(near)) <= 1 and word <> near and levenshtein(word, near, 1) = 1"
     )
@@ -73,8 +77,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
 
 def _keys(word: str, words: int, held: dict[str, int], order: dict[str, int]) -> tuple[int, list[str], list[str]]:
-    """Where the word's prefix ends in the order of bigrams; the parts of the
-    word up to and from each bigram of the prefix; and those of its pivots."""
+    """Where the word's prefix ends in the order of bigrams; the parts by which
+    the word is found; and those by which it looks for others.  ``*`` stands
+    for what a part leaves out."""
     grams = [word[at : at + 2] for at in range(len(word) - 1)]
     last = sorted(order[gram] for gram in grams)[:PREFIX][-1]
     prefix = [at for at, gram in enumerate(grams) if order[gram] <= last]  # with all that repeat the last
@@ -91,8 +96,17 @@ def _keys(word: str, words: int, held: dict[str, int], order: dict[str, int]) ->
             first = min(first, (begin[prefix[ready]], prefix[ready]))
             ready += 1
         best = min(best, (first[0] + end[at] if ready else 4.0, first[1], at))
-    parts = [part for at in prefix for part in ("<" + word[: at + 2], word[at:] + ">")]
-    return last, parts, ["<" + word[: best[1] + 2], word[best[2] :] + ">"]
+
+    def up_to(at: int) -> str:
+        return f"{word[: at + 2]}*{word[-2:]}"
+
+    def onwards(at: int) -> str:
+        return f"{word[:2]}*{word[at:]}"
+
+    parts = [part for at in prefix for part in (up_to(at), onwards(at))]
+    # All but two letters of a near word are all but one, two or three of this one.
+    parts += [part for cut in (1, 2, 3) for part in (f"{word[:-cut]}*", f"*{word[cut:]}")]
+    return last, parts, [up_to(best[1]), onwards(best[2]), f"{word[:-2]}*", f"*{word[2:]}"]
 
 
 def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:

@@ -156,6 +156,18 @@ def test_spelling_groups_equal_comparing_all_words(spark):
         assert (row.form, row.root, row.n, row.n_near, row.form_n) == (form, root, counts[word], len(nears[word]), counts.get(form))
 
 
+def test_words_that_begin_alike_are_not_all_compared():
+    rnd = random.Random(3)
+    syllables = ["an", "er", "in", "the", "on", "re", "ti", "es", "ou", "la"]
+    words = sorted({rnd.choice(("of", "and")) + "".join(rnd.choices(syllables, k=4)) for _ in range(4000)})
+    held = Counter(gram for word in words for gram in {word[at : at + 2] for at in range(len(word) - 1)})
+    order = {gram: rank for rank, gram in enumerate(sorted(held, key=lambda g: (held[g], g)))}
+    keys = [spelling_groups._keys(word, len(words), held, order) for word in words]
+    holders = Counter(part for _, prefix, _ in keys for part in prefix)
+    compared = sum(holders[part] for _, _, pivots in keys for part in pivots)
+    assert compared < 20 * len(words)
+
+
 def test_words_are_counted_in_whole_texts(spark):
     rows = [("Abcdefg ABCDEFG,abcdefg1", 1), (None, 2), ("", 3), ("Ähnlich Ähnlich ähnlich short short", 4), ("seldom-seen", 5)]
     found = spelling_groups.count_words(spark.createDataFrame(rows, "text string, n int")).collect()
